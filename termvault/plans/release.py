@@ -151,7 +151,11 @@ def extract_release(
 
 
 def load_releases(
-    spark: SparkSession, staging: Staging, store: ServingStore, versoes: Sequence[str]
+    spark: SparkSession,
+    staging: Staging,
+    store: ServingStore,
+    versoes: Sequence[str],
+    before_write=None,
 ) -> DataFrame:
     """Merge the staged rows of ``versoes`` into the store, core first.
 
@@ -159,6 +163,7 @@ def load_releases(
     checkpointed, counted, and then only its partitions with an inserted or updated row are
     rewritten, so an identical reload writes nothing. Returns ``versao, target, inserted,
     updated, unchanged`` with a row for every release and target, zeros included.
+    ``before_write``, if given, receives that report after counting and before any write.
     """
     versoes = list(dict.fromkeys(versoes))
     staged = staging.release(versoes)
@@ -173,6 +178,18 @@ def load_releases(
         merged[spec.name] = m
         counts += merge_counts(m, spec, by=("versao", "tabela")).collect()
 
+    totals = {}
+    for r in counts:
+        acc = totals.setdefault((r["versao"], r["target"]), [0, 0, 0])
+        acc[0] += r["inserted"]
+        acc[1] += r["updated"]
+        acc[2] += r["unchanged"]
+    report = [
+        (v, spec.name, *totals.get((v, spec.name), [0, 0, 0])) for v in versoes for spec in TARGETS
+    ]
+    if before_write is not None:
+        before_write(report)
+
     for spec in TARGETS:
         changed = sorted(
             {(r["versao"], r["tabela"]) for r in counts if r["target"] == spec.name and (r["inserted"] or r["updated"])}
@@ -183,15 +200,6 @@ def load_releases(
         rows = merged[spec.name].join(F.broadcast(parts), ["versao", "tabela"], "left_semi")
         store.dataset(spec).replace_partitions(rows.drop("status"))
 
-    totals = {}
-    for r in counts:
-        acc = totals.setdefault((r["versao"], r["target"]), [0, 0, 0])
-        acc[0] += r["inserted"]
-        acc[1] += r["updated"]
-        acc[2] += r["unchanged"]
-    report = [
-        (v, spec.name, *totals.get((v, spec.name), [0, 0, 0])) for v in versoes for spec in TARGETS
-    ]
     return spark.createDataFrame(
         report,
         "versao string, target string, inserted bigint, updated bigint, unchanged bigint",
@@ -206,11 +214,18 @@ def load_release(spark: SparkSession, staging: Staging, store: ServingStore, ver
 
 
 def run_release(
-    spark: SparkSession, landing: Landing, staging: Staging, store: ServingStore, versao: str
+    spark: SparkSession,
+    landing: Landing,
+    staging: Staging,
+    store: ServingStore,
+    versao: str,
+    before_write=None,
 ) -> DataFrame:
     """Extract, validate and load one release; raises before any write on any error."""
     stage_releases(spark, landing, staging, [versao], stored_terms=store.read(CORE))
-    return load_release(spark, staging, store, versao)
+    return load_releases(spark, staging, store, [versao], before_write).select(
+        "target", "inserted", "updated", "unchanged"
+    )
 
 
 def backfill_releases(
