@@ -15,9 +15,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from termvault.functions.text import strip_label, strip_ws
 from termvault.session import BROADCAST_MAX_ROWS, bounded_broadcast
@@ -35,30 +34,9 @@ HEADER_SEARCH_ROWS = 8
 DEDUP_CHUNK_ROWS = 1 << 16
 
 
-def label_dictionary(spark: SparkSession) -> DataFrame:
-    """``target, label, canonical`` for every known label of every target."""
-    rows = [(spec.sheet_target, label, col) for spec in TARGETS for label, col in spec.labels]
-    schema = StructType(
-        [
-            StructField("target", StringType(), False),
-            StructField("label", StringType(), False),
-            StructField("canonical", StringType(), False),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
-
-
-def sheet_targets(tabela: Column) -> Column:
-    """Targets a sheet of table ``tabela`` feeds: always core, plus its extension."""
-    arr = F.array(
-        *[
-            F.lit(spec.sheet_target)
-            if spec.tabela is None
-            else F.when(tabela == F.lit(spec.tabela), F.lit(spec.sheet_target))
-            for spec in TARGETS
-        ]
-    )
-    return F.filter(arr, lambda t: t.isNotNull())
+def label_map_literal(spec: TargetSpec) -> Column:
+    """``label -> canonical column`` of ``spec`` as a map literal."""
+    return F.create_map(*[F.lit(x) for pair in spec.labels for x in pair])
 
 
 def header_labels(cells: Column) -> Column:
@@ -84,6 +62,30 @@ def dedupe_grid_rows(df: DataFrame, chunk_rows: int = DEDUP_CHUNK_ROWS) -> DataF
     )
 
 
+def _canonical_names(labels: Column, spec: TargetSpec) -> Column:
+    """Canonical column of each label for ``spec``; null where the label is not mapped."""
+    mapping = label_map_literal(spec)
+    return F.transform(labels, lambda lab: F.try_element_at(mapping, lab))
+
+
+def _mapped_names(labels: Column, spec: TargetSpec) -> Column:
+    """Each label's canonical column, or the label itself when it is not mapped."""
+    mapping = label_map_literal(spec)
+    return F.transform(labels, lambda lab: F.coalesce(F.try_element_at(mapping, lab), lab))
+
+
+def _missing(names: Column, required) -> Column:
+    """Required names absent from ``names``, in the order required."""
+    return F.filter(F.array(*map(F.lit, required)), lambda r: ~F.array_contains(names, r))
+
+
+def _collisions(names: Column) -> Column:
+    """Names given by two or more labels, sorted."""
+    return F.array_sort(
+        F.array_distinct(F.filter(names, lambda x: F.size(F.filter(names, lambda y: y == x)) > 1))
+    )
+
+
 def _positions(spec: TargetSpec) -> list[str]:
     return list(dict.fromkeys(col for _, col in spec.labels))
 
@@ -157,8 +159,8 @@ class SheetLayout:
         )
         return (
             self.routed.select("sheet_id")
-            .join(marker, "sheet_id", "left")
-            .join(above, "sheet_id", "left")
+            .join(self._small(marker), "sheet_id", "left")
+            .join(self._small(above), "sheet_id", "left")
             .select(
                 "sheet_id",
                 F.when(found, F.col("marker_row")).alias("header_row_idx"),
@@ -168,131 +170,117 @@ class SheetLayout:
         )
 
     @cached_property
-    def label_map(self) -> DataFrame:
-        """``sheet_id, tabela, target, position, label, canonical`` per sheet label and target."""
-        spark = self.landing.sheet_rows.sparkSession
-        labelled = (
-            self.headers.where(F.col("header_row_idx").isNotNull())
-            .join(self.routed.select("sheet_id", "tabela"), "sheet_id")
-            .select("sheet_id", "tabela", header_labels(F.col("header_cells")).alias("labels"))
+    def layout(self) -> DataFrame:
+        """One materialized row per routed sheet with everything the grid pass needs.
+
+        Columns: versao, file_id, tabela, sheet_id, header_row_idx, labels; per target
+        ``<t>_applies``, ``<t>_missing``, ``<t>_collisions``, ``<t>_error``, ``<t>_ok`` and the
+        label position of each canonical column ``<t>_<column>``; ``extras`` (labels mapped to
+        no core column). Label mapping runs as array functions on each sheet's own row, so
+        building the layout needs no shuffle beyond the header search.
+        """
+        headed = self.routed.join(self._small(self.headers), "sheet_id", "left").withColumn(
+            "labels", header_labels(F.col("header_cells"))
         )
-        exploded = labelled.select(
-            "sheet_id",
+        has_header = F.col("header_row_idx").isNotNull()
+        labels = F.col("labels")
+        cols = []
+        for spec in TARGETS:
+            canon = _canonical_names(labels, spec)
+            names = _mapped_names(labels, spec)
+            applies = has_header & (
+                F.lit(True) if spec.tabela is None else F.col("tabela") == F.lit(spec.tabela)
+            )
+            missing = _missing(names, spec.required)
+            collisions = _collisions(names)
+            error = F.when(F.size(missing) > 0, F.lit("missing_columns")).when(
+                F.size(collisions) > 0, F.lit("label_collision")
+            )
+            cols += [
+                applies.alias(f"{spec.name}_applies"),
+                F.when(applies, missing).alias(f"{spec.name}_missing"),
+                F.when(applies, collisions).alias(f"{spec.name}_collisions"),
+                F.when(applies, error).alias(f"{spec.name}_error"),
+                (applies & error.isNull()).alias(f"{spec.name}_ok"),
+            ]
+            for col in _positions(spec):
+                at = F.array_position(canon, F.lit(col))
+                cols.append(F.when(applies & (at > 0), (at - 1).cast("int")).alias(f"{spec.name}_{col}"))
+        core_map = label_map_literal(CORE)
+        extras = F.filter(
+            F.transform(
+                labels,
+                lambda lab, i: F.when(
+                    F.try_element_at(core_map, lab).isNull(),
+                    F.struct(i.cast("int").alias("position"), lab.alias("label")),
+                ),
+            ),
+            lambda e: e.isNotNull(),
+        )
+        return headed.select(
+            "versao",
+            "file_id",
             "tabela",
-            "labels",
-            F.explode(sheet_targets(F.col("tabela"))).alias("target"),
-        ).select(
             "sheet_id",
-            "tabela",
-            "target",
-            F.posexplode("labels").alias("position", "label"),
+            "header_row_idx",
+            "labels",
+            *cols,
+            F.coalesce(extras, F.array().cast("array<struct<position:int,label:string>>")).alias("extras"),
+        ).cache()
+
+    @cached_property
+    def label_map(self) -> DataFrame:
+        """``sheet_id, tabela, target, position, label, canonical`` per sheet label and target."""
+        lay = self.layout.where(F.col("header_row_idx").isNotNull())
+        per_target = F.filter(
+            F.array(
+                *[
+                    F.when(F.col(f"{spec.name}_applies"), F.lit(spec.sheet_target))
+                    for spec in TARGETS
+                ]
+            ),
+            lambda t: t.isNotNull(),
+        )
+        exploded = lay.select(
+            "sheet_id", "tabela", "labels", F.explode(per_target).alias("target")
+        ).select("sheet_id", "tabela", "target", F.posexplode("labels").alias("position", "label"))
+        canonical = F.coalesce(
+            *[
+                F.when(F.col("target") == spec.sheet_target, F.try_element_at(label_map_literal(spec), F.col("label")))
+                for spec in TARGETS
+            ]
         )
-        return exploded.join(
-            F.broadcast(label_dictionary(spark)), ["target", "label"], "left"
-        ).select(
+        return exploded.select(
             "sheet_id",
             "tabela",
             "target",
             F.col("position").cast("int").alias("position"),
             "label",
-            "canonical",
+            canonical.alias("canonical"),
         )
 
     @cached_property
     def requirements(self) -> DataFrame:
         """``sheet_id, target, missing, collisions, error`` per routed sheet and target."""
-        names = F.collect_list(F.coalesce(F.col("canonical"), F.col("label")))
-        grouped = self.label_map.groupBy("sheet_id", "target").agg(names.alias("names"))
-        required = F.when(
-            F.col("target") == F.lit(CORE.sheet_target), F.array(*map(F.lit, CORE.required))
-        ).otherwise(F.array(F.lit("codigo")))
-        missing = F.filter(required, lambda r: ~F.array_contains(F.col("names"), r))
-        collisions = F.array_sort(
-            F.array_distinct(
-                F.filter(
-                    F.col("names"),
-                    lambda x: F.size(F.filter(F.col("names"), lambda y: y == x)) > 1,
-                )
-            )
-        )
-        return (
-            grouped.withColumn("missing", missing)
-            .withColumn("collisions", collisions)
-            .select(
-                "sheet_id",
-                "target",
-                "missing",
-                "collisions",
-                F.when(F.size("missing") > 0, F.lit("missing_columns"))
-                .when(F.size("collisions") > 0, F.lit("label_collision"))
-                .alias("error"),
-            )
-        )
-
-    @cached_property
-    def layout(self) -> DataFrame:
-        """One materialized row per routed sheet with everything the grid pass needs.
-
-        Columns: versao, tabela, sheet_id, header_row_idx, labels, ``<target>_ok`` flags,
-        ``<target>_<column>`` label positions, and ``extras`` (unmapped core labels).
-        """
-        lm = self.label_map
-        aggs = []
-        for spec in TARGETS:
-            for col in _positions(spec):
-                pick = (F.col("target") == spec.sheet_target) & (F.col("canonical") == col)
-                aggs.append(F.min(F.when(pick, F.col("position"))).alias(f"{spec.name}_{col}"))
-        extra = F.when(
-            (F.col("target") == CORE.sheet_target) & F.col("canonical").isNull(),
-            F.struct(F.col("position"), F.col("label")),
-        )
-        aggs.append(F.array_sort(F.collect_list(extra)).alias("extras"))
-        positions = lm.groupBy("sheet_id").agg(*aggs)
-
-        req = self.requirements
-        errors = req.groupBy("sheet_id").agg(
-            *[
-                F.max(F.when(F.col("target") == spec.sheet_target, F.col("error"))).alias(
-                    f"{spec.name}_error"
-                )
-                for spec in TARGETS
-            ],
-            *[
-                F.max(F.when(F.col("target") == spec.sheet_target, F.lit(1))).alias(
-                    f"{spec.name}_mapped"
-                )
-                for spec in TARGETS
-            ],
-        )
-        has_header = F.col("header_row_idx").isNotNull()
-        ok_cols = [
-            (
-                has_header
-                & F.col(f"{spec.name}_mapped").isNotNull()
-                & F.col(f"{spec.name}_error").isNull()
-            ).alias(f"{spec.name}_ok")
-            for spec in TARGETS
-        ]
-        pos_cols = [f"{spec.name}_{c}" for spec in TARGETS for c in _positions(spec)]
-        return (
-            self.routed.join(self.headers, "sheet_id", "left")
-            .join(positions, "sheet_id", "left")
-            .join(errors, "sheet_id", "left")
-            .select(
-                "versao",
-                "tabela",
-                "sheet_id",
-                "header_row_idx",
-                header_labels(F.col("header_cells")).alias("labels"),
-                *ok_cols,
-                *pos_cols,
-                F.coalesce(
-                    F.col("extras"),
-                    F.array().cast("array<struct<position:int,label:string>>"),
-                ).alias("extras"),
-            )
-            .cache()
+        lay = self.layout
+        rows = F.filter(
+            F.array(
+                *[
+                    F.when(
+                        F.col(f"{spec.name}_applies"),
+                        F.struct(
+                            F.lit(spec.sheet_target).alias("target"),
+                            F.col(f"{spec.name}_missing").alias("missing"),
+                            F.col(f"{spec.name}_collisions").alias("collisions"),
+                            F.col(f"{spec.name}_error").alias("error"),
+                        ),
+                    )
+                    for spec in TARGETS
+                ]
+            ),
+            lambda r: r.isNotNull(),
         )
+        return lay.select("sheet_id", F.inline(rows))
 
     def values(self) -> DataFrame:
         """Grid rows below their sheet's header, with layout columns and ``values``.
