@@ -89,10 +89,15 @@ class ReleaseIngest:
         )
 
     def _landing_until(self, last_landed) -> Landing:
+        """Files landed up to ``last_landed``; a path landed again replaces its earlier file."""
+        latest = Window.partitionBy("rel_path").orderBy(F.desc("modified_at"), F.desc("file_id"))
         listing = (
             self.spark.read.schema(LISTING_SCHEMA)
             .parquet(self.listing_dir)
             .where(F.col("modified_at") <= F.lit(last_landed))
+            .withColumn("_n", F.row_number().over(latest))
+            .where(F.col("_n") == 1)
+            .drop("_n")
         )
         return Landing(listing, self.workbook_sheets, self.sheet_rows)
 
