@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termvault.session import materialize
+from termvault.session import Scratch, materialize
 from termvault.sources.store import ServingStore
 from termvault.spec import CORE, EXTENSIONS, KEY, TARGETS
 
@@ -33,13 +33,19 @@ def cascade_delete(spark: SparkSession, store: ServingStore, deletions: DataFram
     deleted = materialize(deleted)
 
     touched = deleted.select("target", "versao", "tabela").distinct().collect()
+    with Scratch(spark, "cascade-delete") as scratch:
+        _rewrite(spark, store, deleted, touched, scratch)
+    return deleted
+
+
+def _rewrite(spark, store, deleted, touched, scratch) -> None:
     for spec in TARGETS:
         affected = sorted({(r["versao"], r["tabela"]) for r in touched if r["target"] == spec.name})
         if not affected:
             continue
         parts_df = F.broadcast(spark.createDataFrame(affected, "versao string, tabela string"))
         gone = deleted.where(F.col("target") == spec.name).select(*KEY)
-        remaining = materialize(
+        remaining = scratch.table(
             store.read(spec)
             .join(parts_df, ["versao", "tabela"], "left_semi")
             .join(gone, list(KEY), "left_anti")
@@ -49,4 +55,3 @@ def cascade_delete(spark: SparkSession, store: ServingStore, deletions: DataFram
         if kept:
             ds.replace_partitions(remaining)
         ds.clear_partitions([p for p in affected if p not in kept])
-    return deleted

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from termvault.operators.assemble import StagedRelease, staged_release, wide_row
 from termvault.operators.constraints import validate_staged
 from termvault.operators.merge import INSERTED, UPDATED, merge_by_hash, merge_counts
 from termvault.operators.sheets import SheetLayout
-from termvault.session import materialize
+from termvault.session import Scratch, materialize
 from termvault.sources.staging import Staging
 from termvault.sources.store import ServingStore
 from termvault.sources.tables import Landing
@@ -105,40 +104,45 @@ def stage_releases(
     _raise_if_any(extraction_errors(layout), ExtractionError, "extraction errors")
     _check_labels_routed(layout, versoes)
 
-    wide = wide_rows(layout).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        staged = staged_release(layout, wide)
-        if stored_terms is not None:
-            _raise_if_any(
-                validate_staged(staged, stored_terms, versoes), ValidationError, "constraint violations"
-            )
-        counted = {(r["target"], r["versao"], r["tabela"]): r["rows"] for r in _staged_counts(staged)}
-        routed = {(r["versao"], r["tabela"]) for r in layout.routed.select("versao", "tabela").distinct().collect()}
-
-        report = []
-        core_ds = staging.dataset(CORE)
-        staging.write_core(staged.termo)
-        empty_tables = [
-            (v, t) for v, t in sorted(routed) if (CORE.sheet_target, v, t) not in counted
-        ]
-        core_ds.clear_partitions(empty_tables)
-        for v, t in sorted(routed):
-            report.append((CORE.sheet_target, v, t, counted.get((CORE.sheet_target, v, t), 0)))
-
-        for spec in EXTENSIONS:
-            fed = sorted(v for v, t in routed if t == spec.tabela)
-            if not fed:
-                continue
-            staging.write_extension(spec, staged.get(spec.name), fed)
-            for v in fed:
-                report.append((spec.sheet_target, v, spec.tabela, counted.get((spec.sheet_target, v, spec.tabela), 0)))
-    finally:
-        wide.unpersist()
+    with Scratch(spark, "extract") as scratch:
+        wide = scratch.table(wide_rows(layout))
+        report = _validate_and_stage(spark, layout, wide, staging, versoes, stored_terms)
     return spark.createDataFrame(
         report, "target string, versao string, tabela string, rows bigint"
     )
 
 
+def _validate_and_stage(spark, layout, wide, staging, versoes, stored_terms) -> list:
+    staged = staged_release(layout, wide)
+    if stored_terms is not None:
+        _raise_if_any(
+            validate_staged(staged, stored_terms, versoes), ValidationError, "constraint violations"
+        )
+    counted = {(r["target"], r["versao"], r["tabela"]): r["rows"] for r in _staged_counts(staged)}
+    routed = {
+        (r["versao"], r["tabela"])
+        for r in layout.routed.select("versao", "tabela").distinct().collect()
+    }
+
+    report = []
+    staging.write_core(staged.termo)
+    empty_tables = [(v, t) for v, t in sorted(routed) if (CORE.sheet_target, v, t) not in counted]
+    staging.dataset(CORE).clear_partitions(empty_tables)
+    for v, t in sorted(routed):
+        report.append((CORE.sheet_target, v, t, counted.get((CORE.sheet_target, v, t), 0)))
+
+    for spec in EXTENSIONS:
+        fed = sorted(v for v, t in routed if t == spec.tabela)
+        if not fed:
+            continue
+        staging.write_extension(spec, staged.get(spec.name), fed)
+        for v in fed:
+            report.append(
+                (spec.sheet_target, v, spec.tabela, counted.get((spec.sheet_target, v, spec.tabela), 0))
+            )
+    return report
+
+
 def extract_release(
     spark: SparkSession,
     landing: Landing,
@@ -156,6 +160,7 @@ def load_releases(
     store: ServingStore,
     versoes: Sequence[str],
     before_write=None,
+    validated: bool = False,
 ) -> DataFrame:
     """Merge the staged rows of ``versoes`` into the store, core first.
 
@@ -164,17 +169,23 @@ def load_releases(
     rewritten, so an identical reload writes nothing. Returns ``versao, target, inserted,
     updated, unchanged`` with a row for every release and target, zeros included.
     ``before_write``, if given, receives that report after counting and before any write.
+    ``validated`` skips the constraint checks when the caller has just checked these rows.
     """
     versoes = list(dict.fromkeys(versoes))
     staged = staging.release(versoes)
-    _raise_if_any(
-        validate_staged(staged, store.read(CORE), versoes), ValidationError, "constraint violations"
-    )
+    if not validated:
+        _raise_if_any(
+            validate_staged(staged, store.read(CORE), versoes), ValidationError, "constraint violations"
+        )
+    with Scratch(spark, "load") as scratch:
+        return _merge_and_write(spark, staged, store, versoes, before_write, scratch)
+
 
+def _merge_and_write(spark, staged, store, versoes, before_write, scratch) -> DataFrame:
     merged = {}
     counts = []
     for spec in TARGETS:
-        m = materialize(merge_by_hash(staged.get(spec.name), store.read(spec), spec, versoes))
+        m = scratch.table(merge_by_hash(staged.get(spec.name), store.read(spec), spec, versoes))
         merged[spec.name] = m
         counts += merge_counts(m, spec, by=("versao", "tabela")).collect()
 
@@ -223,7 +234,7 @@ def run_release(
 ) -> DataFrame:
     """Extract, validate and load one release; raises before any write on any error."""
     stage_releases(spark, landing, staging, [versao], stored_terms=store.read(CORE))
-    return load_releases(spark, staging, store, [versao], before_write).select(
+    return load_releases(spark, staging, store, [versao], before_write, validated=True).select(
         "target", "inserted", "updated", "unchanged"
     )
 
@@ -245,7 +256,7 @@ def backfill_releases(
         versoes = [r["versao"] for r in landing.release_files.select("versao").distinct().collect()]
     versoes = sorted(set(versoes))
     stage_releases(spark, landing, staging, versoes, stored_terms=store.read(CORE))
-    return load_releases(spark, staging, store, versoes)
+    return load_releases(spark, staging, store, versoes, validated=True)
 
 
 def stored_release_rows(store: ServingStore, versao: str) -> DataFrame:

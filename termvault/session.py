@@ -50,11 +50,43 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+class Scratch:
+    """Parquet tables written below the shared checkpoint folder for one job.
+
+    ``table(df)`` computes ``df`` once, writes it, and returns a DataFrame reading it back: the
+    lineage is cut, so the result stays fixed even after its inputs are overwritten, and it
+    survives the loss of executors. ``close()`` removes the folder this object made.
+    """
+
+    def __init__(self, spark: SparkSession, name: str = "scratch"):
+        self.spark = spark
+        self.root = scratch_folder(spark, name)
+        self._count = 0
+
+    def table(self, df: DataFrame) -> DataFrame:
+        self._count += 1
+        path = f"{self.root}/t{self._count}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(path, True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder.
+    """Cut lineage by writing ``df`` once to the shared checkpoint folder and reading it back.
 
     Needed before overwriting a dataset the plan still reads, and to reuse a result across
-    several actions without recomputing it from changed inputs.
+    several actions without recomputing it from changed inputs. The table stays for the life
+    of the returned DataFrame; use ``Scratch`` to remove such tables when a job ends.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return Scratch(df.sparkSession, "materialized").table(df)
