@@ -110,7 +110,19 @@ def unparsed_date_cells(layout: SheetLayout) -> DataFrame:
 
 def extra_attributes(layout: SheetLayout) -> DataFrame:
     """Unmapped core labels of each row as a ``label -> value`` map, nulls left out."""
-    rows = layout.kept_values().where(F.col(f"{CORE.name}_ok"))
+    rows = dedupe_grid_rows(
+        layout.kept_values()
+        .where(F.col(f"{CORE.name}_ok"))
+        .select(
+            "versao",
+            "tabela",
+            "sheet_id",
+            "row_idx",
+            position_value(CORE, "codigo").alias("codigo"),
+            "values",
+            "extras",
+        )
+    )
     pairs = F.transform(
         "extras",
         lambda e: F.struct(
@@ -118,13 +130,6 @@ def extra_attributes(layout: SheetLayout) -> DataFrame:
         ),
     )
     atributos = F.map_from_entries(F.filter(pairs, lambda p: p["value"].isNotNull()))
-    return dedupe_grid_rows(
-        rows.select(
-            "versao",
-            "tabela",
-            "sheet_id",
-            "row_idx",
-            position_value(CORE, "codigo").alias("codigo"),
-            atributos.alias("atributos"),
-        )
+    return rows.select(
+        "versao", "tabela", "sheet_id", "row_idx", "codigo", atributos.alias("atributos")
     )

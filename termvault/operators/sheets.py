@@ -47,17 +47,19 @@ def header_labels(cells: Column) -> Column:
 
 
 def dedupe_grid_rows(df: DataFrame, chunk_rows: int = DEDUP_CHUNK_ROWS) -> DataFrame:
-    """Keep one row per (sheet_id, row_idx); copies of a grid row are identical.
+    """Keep one copy of each grid row delivered more than once.
 
-    The shuffle is keyed on (sheet_id, row_idx div chunk_rows): a hot sheet spreads over many
-    tasks while each task keeps whole chunks of few sheets, so partitioned writes downstream
-    open few files per task.
+    Copies share (sheet_id, row_idx) and are identical, so a ``distinct`` over the projected
+    columns removes them with hash aggregation. The one shuffle is keyed on (sheet_id,
+    row_idx div chunk_rows): a hot sheet spreads over many tasks while each task keeps whole
+    chunks of few sheets, so partitioned writes downstream open few files per task. Columns
+    must be of types that can be grouped (no maps).
     """
-    chunk = F.floor(F.col("row_idx") / F.lit(chunk_rows)).alias("_chunk")
+    chunk = F.expr(f"row_idx div {int(chunk_rows)}")
     return (
         df.withColumn("_chunk", chunk)
         .repartition("sheet_id", "_chunk")
-        .dropDuplicates(["sheet_id", "_chunk", "row_idx"])
+        .distinct()
         .drop("_chunk")
     )
 
