@@ -367,6 +367,14 @@ def lookup_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return tq.lookup_validity_audit(read_table(spark, folder, "code_lookups"), _store(spark, folder).termo)
 
 
+def lookup_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return tq.lookup_near_misses(read_table(spark, folder, "code_lookups"), _store(spark, folder).termo)
+
+
+def requested_codes_top(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return tq.requested_codes_top(read_table(spark, folder, "code_lookups"), k)
+
+
 def stored_hash_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return tq.stored_hash_mismatch(_store(spark, folder))
 

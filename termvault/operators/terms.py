@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termvault.functions.hashing import content_hash
+from termvault.functions.text import strip_ws
 from termvault.spec import CORE, KEY, TARGETS
 
 # The procedure table, whose open-ended codes are the documented "active terms" report.
@@ -290,4 +291,62 @@ def reload_retained_keys(staged, tables, versao: str) -> DataFrame:
     return out
 
 
-__all__ = ["CORE"]
+
+def _loose(col) -> F.Column:
+    """A key spelling with edge white space and leading zeros removed (one digit kept)."""
+    return F.regexp_replace(strip_ws(col), r"^0+(?=.)", "")
+
+
+def lookup_near_misses(lookups: DataFrame, terms: DataFrame) -> DataFrame:
+    """Lookups that match no stored key exactly, with the stored spellings they may mean.
+
+    A miss is a lookup with a table and a code that no stored row holds exactly. Its
+    suggestions are the stored (tabela, codigo) keys equal to it once edge white space and
+    leading zeros are removed from both parts, sorted; ``status`` is ``variant`` when there is
+    one, else ``unknown``. Suggestions are computed once per distinct missed key and joined
+    back, so a code requested very often costs one row in the matching step.
+    """
+    keys = terms.select("tabela", "codigo").distinct()
+    requested = lookups.where(F.col("tabela").isNotNull() & F.col("codigo").isNotNull())
+    missed = (
+        requested.select("tabela", "codigo").distinct().join(keys, ["tabela", "codigo"], "left_anti")
+    )
+    loose_keys = keys.select(
+        _loose(F.col("tabela")).alias("lt"),
+        _loose(F.col("codigo")).alias("lc"),
+        F.struct(F.col("tabela"), F.col("codigo")).alias("suggestion"),
+    )
+    suggestions = (
+        missed.select("tabela", "codigo", _loose(F.col("tabela")).alias("lt"), _loose(F.col("codigo")).alias("lc"))
+        .join(loose_keys, ["lt", "lc"], "left")
+        .groupBy("tabela", "codigo")
+        .agg(F.array_sort(F.collect_list("suggestion")).alias("suggestions"))
+    )
+    return requested.join(suggestions, ["tabela", "codigo"]).select(
+        "lookup_id",
+        "tabela",
+        "codigo",
+        "suggestions",
+        F.when(F.size("suggestions") > 0, F.lit("variant")).otherwise(F.lit("unknown")).alias("status"),
+    )
+
+
+def requested_codes_top(lookups: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most requested codes per table and month of request.
+
+    Requests are counted per (tabela, month, codigo) with partial aggregation, then ranked
+    within (tabela, month) by count, ties broken by code. Lookups without a table or code are
+    not counted. Columns ``tabela, month, codigo, requests, rank``.
+    """
+    counted = (
+        lookups.where(F.col("tabela").isNotNull() & F.col("codigo").isNotNull())
+        .select("tabela", "codigo", F.date_format("requested_at", "yyyy-MM").alias("month"))
+        .groupBy("tabela", "month", "codigo")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    w = Window.partitionBy("tabela", "month").orderBy(F.desc("requests"), "codigo")
+    return (
+        counted.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("tabela", "month", "codigo", "requests", F.col("rank").cast("int").alias("rank"))
+    )

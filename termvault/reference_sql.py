@@ -474,3 +474,34 @@ UNION ALL SELECT 'medicamento', m.versao, m.tabela, m.codigo FROM stored_medicam
 UNION ALL SELECT 'opme', o.versao, o.tabela, o.codigo FROM stored_opme o
   JOIN core c ON o.versao = c.versao AND o.tabela = c.tabela AND o.codigo = c.codigo
 """
+
+LOOKUP_NEAR_MISSES_SQL = """
+WITH keys AS (SELECT DISTINCT tabela, codigo FROM stored_terms),
+req AS (SELECT * FROM code_lookups WHERE tabela IS NOT NULL AND codigo IS NOT NULL),
+missed AS (SELECT DISTINCT r.tabela, r.codigo FROM req r
+           WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.tabela = r.tabela AND k.codigo = r.codigo)),
+loose AS (SELECT tabela, codigo,
+                 regexp_replace(trim(tabela, {ws}), '^0+(.)', '\\1') AS lt,
+                 regexp_replace(trim(codigo, {ws}), '^0+(.)', '\\1') AS lc FROM keys),
+sugg AS (
+  SELECT m.tabela, m.codigo,
+         coalesce(list_sort(list({'tabela': l.tabela, 'codigo': l.codigo}) FILTER (WHERE l.codigo IS NOT NULL)), []) AS suggestions
+  FROM missed m LEFT JOIN loose l
+    ON regexp_replace(trim(m.tabela, {ws}), '^0+(.)', '\\1') = l.lt
+   AND regexp_replace(trim(m.codigo, {ws}), '^0+(.)', '\\1') = l.lc
+  GROUP BY m.tabela, m.codigo
+)
+SELECT r.lookup_id, r.tabela, r.codigo, s.suggestions,
+       CASE WHEN len(s.suggestions) > 0 THEN 'variant' ELSE 'unknown' END AS status
+FROM req r JOIN sugg s ON r.tabela = s.tabela AND r.codigo = s.codigo
+""".replace("{ws}", _WS)
+
+REQUESTED_CODES_TOP_SQL = """
+WITH c AS (
+  SELECT tabela, strftime(requested_at, '%Y-%m') AS month, codigo, count(*) AS requests
+  FROM code_lookups WHERE tabela IS NOT NULL AND codigo IS NOT NULL
+  GROUP BY tabela, month, codigo
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY tabela, month ORDER BY requests DESC, codigo) AS rank FROM c)
+SELECT tabela, month, codigo, requests, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
+"""

@@ -27,11 +27,11 @@ def normalize_value(v):
         return round(float(v), 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(normalize_value(x) for x in v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, normalize_value(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(normalize_value(x) for x in v)
     return v
 
