@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termvault.functions.hashing import content_hash
 from termvault.functions.text import strip_ws
+from termvault.session import bounded_broadcast
 from termvault.spec import CORE, KEY, TARGETS
 
 # The procedure table, whose open-ended codes are the documented "active terms" report.
@@ -45,10 +46,21 @@ def active_terms(terms: DataFrame, versao: str | None = None, tabela: str = PROC
 
 
 def term_lookup(lookups: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every stored row matching a lookup's table and code exactly, in every release."""
-    return lookups.select("lookup_id", "tabela", "codigo").join(
-        terms.select("versao", "tabela", "codigo", "termo", "descricao"), ["tabela", "codigo"]
-    ).select("lookup_id", "versao", "tabela", "codigo", "termo", "descricao")
+    """Every stored row matching a lookup's table and code exactly, in every release.
+
+    The store is matched against the distinct requested keys first; the lookups then join that
+    per-key result, broadcast when its size is proven small. A code that takes a large share
+    of all requests is thus never gathered into one shuffle partition.
+    """
+    requested = lookups.select("lookup_id", "tabela", "codigo")
+    matches = (
+        requested.select("tabela", "codigo")
+        .distinct()
+        .join(terms.select("versao", "tabela", "codigo", "termo", "descricao"), ["tabela", "codigo"])
+    )
+    return requested.join(bounded_broadcast(matches), ["tabela", "codigo"]).select(
+        "lookup_id", "versao", "tabela", "codigo", "termo", "descricao"
+    )
 
 
 def core_join_medicamento(terms: DataFrame, medicamento: DataFrame) -> DataFrame:
@@ -227,19 +239,22 @@ def term_version_history(terms: DataFrame) -> DataFrame:
 def lookup_validity_audit(lookups: DataFrame, terms: DataFrame) -> DataFrame:
     """Per lookup: the latest release holding the code, and whether it was valid that day.
 
-    The store side is first reduced to one row per key (its latest release), so each lookup
-    matches at most one row; a hot code only lengthens one side of the join, which adaptive
-    execution splits.
+    The store is reduced to one row per key (its latest release) and to the requested keys;
+    each lookup then matches at most one row of that result, which is broadcast when its size
+    is proven small, so a hot code never lands in a single shuffle partition.
     """
-    latest = terms.groupBy("tabela", "codigo").agg(
-        F.max("versao").alias("found_versao"),
-        F.max_by(
-            F.struct("termo", "inicio_vigencia", "fim_vigencia"), "versao"
-        ).alias("row"),
+    requested = lookups.select("tabela", "codigo").distinct()
+    latest = (
+        terms.join(requested, ["tabela", "codigo"], "left_semi")
+        .groupBy("tabela", "codigo")
+        .agg(
+            F.max("versao").alias("found_versao"),
+            F.max_by(F.struct("termo", "inicio_vigencia", "fim_vigencia"), "versao").alias("row"),
+        )
     )
     day = F.coalesce(F.col("as_of_date"), F.to_date(F.col("requested_at")))
     joined = lookups.select("lookup_id", "tabela", "codigo", day.alias("day")).join(
-        latest, ["tabela", "codigo"], "left"
+        bounded_broadcast(latest), ["tabela", "codigo"], "left"
     )
     valid = F.when(
         F.col("found_versao").isNotNull(),

@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count of a per-sheet or per-partition table that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
+# Largest row count of a small table broadcast to every task: per-sheet layout rows are about
+# a kilobyte, so this bounds a broadcast to tens of megabytes.
+BROADCAST_MAX_ROWS = 50_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
