@@ -3,8 +3,9 @@
 The grid holds every sheet of every release in one DataFrame (``sheet_id, row_idx, cells``),
 so one plan serves all sheets: the Spark driver never loops over sheets or collects rows.
 Per-sheet facts (route, header row, labels, where each canonical column sits) form a small
-*layout* table with one row per routed sheet; it is materialized once and broadcast to the
-grid after a size check. Grid rows delivered twice are removed by a shuffle keyed on
+*layout* table with one row per routed sheet; it is written once to the shared scratch folder
+(no cached plans pile up in a long session, and the table survives executor loss) and
+broadcast to the grid after a size check. Grid rows delivered twice are removed by a shuffle keyed on
 (sheet, row chunk), which spreads a hot sheet over many tasks and keeps each task's rows in
 few output partitions.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termvault.functions.text import strip_label, strip_ws
-from termvault.session import BROADCAST_MAX_ROWS, bounded_broadcast
+from termvault.session import BROADCAST_MAX_ROWS, bounded_broadcast, materialize
 from termvault.sources.landing import routed_sheets, source_routing
 from termvault.sources.tables import Landing
 from termvault.spec import CORE, MEDICAMENTO, OPME, TARGETS, TargetSpec
@@ -114,8 +115,8 @@ class SheetLayout:
 
     @cached_property
     def routed(self) -> DataFrame:
-        """Routed sheets, materialized: one row per sheet."""
-        return routed_sheets(self.routing).cache()
+        """Routed sheets, written once to the shared scratch folder: one row per sheet."""
+        return materialize(routed_sheets(self.routing))
 
     @cached_property
     def _routed_is_small(self) -> bool:
@@ -219,7 +220,7 @@ class SheetLayout:
             ),
             lambda e: e.isNotNull(),
         )
-        return headed.select(
+        lay = headed.select(
             "versao",
             "file_id",
             "tabela",
@@ -228,7 +229,8 @@ class SheetLayout:
             "labels",
             *cols,
             F.coalesce(extras, F.array().cast("array<struct<position:int,label:string>>")).alias("extras"),
-        ).cache()
+        )
+        return materialize(lay)
 
     @cached_property
     def label_map(self) -> DataFrame:

@@ -505,3 +505,180 @@ WITH c AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY tabela, month ORDER BY requests DESC, codigo) AS rank FROM c)
 SELECT tabela, month, codigo, requests, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
 """
+
+
+def _staged(versao: str) -> str:
+    """All three targets of a release, each row tagged with its target."""
+    return (
+        f"SELECT 'termo' AS target, * FROM ({_assembled(CORE, versao)}) "
+        f"UNION ALL BY NAME SELECT 'medicamento' AS target, * FROM ({_assembled(MEDICAMENTO, versao)}) "
+        f"UNION ALL BY NAME SELECT 'opme' AS target, * FROM ({_assembled(OPME, versao)})"
+    )
+
+
+def _not_null_rows(versao: str) -> str:
+    parts = []
+    for spec in (CORE, MEDICAMENTO, OPME):
+        for c in spec.not_null:
+            parts.append(
+                f"SELECT '{spec.name}' AS target, tabela, codigo, '{c}' AS \"column\" "
+                f"FROM staged WHERE target = '{spec.name}' AND {c} IS NULL"
+            )
+    return " UNION ALL ".join(parts)
+
+
+def _foreign_key_rows(versao: str) -> str:
+    return (
+        "SELECT s.target, s.tabela, s.codigo FROM staged s WHERE s.target <> 'termo' AND NOT EXISTS ("
+        "SELECT 1 FROM staged c WHERE c.target = 'termo' AND c.versao = s.versao AND c.tabela = s.tabela "
+        "AND c.codigo = s.codigo) AND NOT EXISTS (SELECT 1 FROM stored_terms t WHERE t.versao = s.versao "
+        "AND t.tabela = s.tabela AND t.codigo = s.codigo)"
+    )
+
+
+STAGING_CORE_SINK_SQL = ASSEMBLE_CORE_SQL
+
+STAGING_EXTENSION_SINK_SQL = f"""WITH {_SHEET_CTES}
+SELECT 'opme' AS extension, versao, tabela, codigo, row_hash FROM ({_assembled(OPME, NEW_RELEASE)})
+"""
+
+STAGING_SCAN_SQL = f"""WITH {_SHEET_CTES}, staged AS ({_staged(NEW_RELEASE)})
+SELECT target, versao, tabela, codigo, row_hash FROM staged
+"""
+
+CHECK_NOT_NULL_SQL = f"""WITH {_SHEET_CTES}, staged AS ({_staged(CHECKED_RELEASE)})
+{_not_null_rows(CHECKED_RELEASE)}
+"""
+
+CHECK_FOREIGN_KEY_SQL = f"""WITH {_SHEET_CTES}, staged AS ({_staged(LOADABLE_RELEASE)})
+{_foreign_key_rows(LOADABLE_RELEASE)}
+"""
+
+VALIDATE_STAGED_RELEASE_SQL = f"""WITH {_SHEET_CTES}, staged AS ({_staged(CHECKED_RELEASE)})
+SELECT target, tabela, codigo, 'not_null' AS violation, "column" FROM ({_not_null_rows(CHECKED_RELEASE)})
+UNION ALL
+SELECT target, tabela, codigo, 'primary_key', NULL FROM staged
+GROUP BY target, versao, tabela, codigo HAVING count(*) > 1
+UNION ALL
+SELECT target, tabela, codigo, 'foreign_key', NULL FROM ({_foreign_key_rows(CHECKED_RELEASE)})
+"""
+
+UNTRIMMED_CODES_SQL = f"""WITH {_SHEET_CTES}, core AS ({_assembled(CORE, CHECKED_RELEASE)})
+SELECT u.versao, u.tabela, u.codigo, trim(u.codigo, {_WS}) AS trimmed,
+       EXISTS (SELECT 1 FROM core c WHERE c.versao = u.versao AND c.tabela = u.tabela
+               AND c.codigo = trim(u.codigo, {_WS})) AS clash
+FROM core u WHERE u.codigo <> trim(u.codigo, {_WS})
+"""
+
+EXTRACT_RELEASE_SQL = f"""WITH {_SHEET_CTES}, staged AS ({_staged(LOADABLE_RELEASE)}),
+tables AS (SELECT DISTINCT versao, tabela FROM routed WHERE versao = '{LOADABLE_RELEASE}'),
+fed AS (
+  SELECT 'core' AS target, 'termo' AS store_target, versao, tabela FROM tables
+  UNION ALL SELECT 'medicamento', 'medicamento', versao, tabela FROM tables WHERE tabela = '20'
+  UNION ALL SELECT 'opme', 'opme', versao, tabela FROM tables WHERE tabela = '19'
+)
+SELECT f.target, f.versao, f.tabela,
+       (SELECT count(*) FROM staged s WHERE s.target = f.store_target AND s.tabela = f.tabela) AS rows
+FROM fed f
+"""
+
+
+def _merge_counts(versao: str) -> str:
+    return f"""staged AS ({_staged(versao)}),
+stored AS (
+  SELECT 'termo' AS target, versao, tabela, codigo, row_hash FROM stored_terms
+  UNION ALL SELECT 'medicamento', versao, tabela, codigo, row_hash FROM stored_medicamento
+  UNION ALL SELECT 'opme', versao, tabela, codigo, row_hash FROM stored_opme
+),
+statuses AS (
+  SELECT s.target, s.versao, s.tabela,
+         CASE WHEN t.codigo IS NULL THEN 'inserted'
+              WHEN s.row_hash IS DISTINCT FROM t.row_hash THEN 'updated' ELSE 'unchanged' END AS status
+  FROM staged s LEFT JOIN stored t ON s.target = t.target AND s.versao = t.versao
+   AND s.tabela = t.tabela AND s.codigo = t.codigo
+),
+report_targets(target, k) AS (VALUES ('termo', 1), ('medicamento', 2), ('opme', 3)),
+report AS (
+  SELECT '{versao}' AS versao, g.target, g.k,
+         count(st.status) FILTER (WHERE st.status = 'inserted') AS inserted,
+         count(st.status) FILTER (WHERE st.status = 'updated') AS updated,
+         count(st.status) FILTER (WHERE st.status = 'unchanged') AS unchanged
+  FROM report_targets g LEFT JOIN statuses st ON g.target = st.target
+  GROUP BY g.target, g.k
+)"""
+
+
+LOAD_RELEASE_SQL = f"""WITH {_SHEET_CTES}, {_merge_counts(NEW_RELEASE)}
+SELECT target, inserted, updated, unchanged FROM report ORDER BY k
+"""
+
+RELATIONAL_SINK_SQL = f"""WITH {_SHEET_CTES}, {_merge_counts(LOADABLE_RELEASE)}
+SELECT target, inserted, updated, unchanged FROM report WHERE target = 'termo'
+"""
+
+BACKFILL_RELEASES_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (WITH {_SHEET_CTES}, {_merge_counts(v)} "
+    f"SELECT versao, target, inserted, updated, unchanged FROM report)"
+    for v in BACKFILL_RELEASES
+)
+
+HASH_UPSERT_SQL = f"""WITH {_SHEET_CTES}, src AS ({_assembled(CORE, LOADABLE_RELEASE)})
+SELECT coalesce(s.versao, t.versao) AS versao, coalesce(s.tabela, t.tabela) AS tabela,
+       coalesce(s.codigo, t.codigo) AS codigo,
+       CASE WHEN t.codigo IS NULL OR s.row_hash IS DISTINCT FROM t.row_hash AND s.codigo IS NOT NULL
+            THEN s.termo ELSE t.termo END AS termo,
+       CASE WHEN t.codigo IS NULL OR s.row_hash IS DISTINCT FROM t.row_hash AND s.codigo IS NOT NULL
+            THEN s.descricao ELSE t.descricao END AS descricao,
+       CASE WHEN t.codigo IS NULL OR s.row_hash IS DISTINCT FROM t.row_hash AND s.codigo IS NOT NULL
+            THEN s.inicio_vigencia ELSE t.inicio_vigencia END AS inicio_vigencia,
+       CASE WHEN t.codigo IS NULL OR s.row_hash IS DISTINCT FROM t.row_hash AND s.codigo IS NOT NULL
+            THEN s.fim_vigencia ELSE t.fim_vigencia END AS fim_vigencia,
+       CASE WHEN t.codigo IS NULL OR s.row_hash IS DISTINCT FROM t.row_hash AND s.codigo IS NOT NULL
+            THEN s.fim_implantacao ELSE t.fim_implantacao END AS fim_implantacao,
+       CASE WHEN t.codigo IS NULL OR s.row_hash IS DISTINCT FROM t.row_hash AND s.codigo IS NOT NULL
+            THEN s.row_hash ELSE t.row_hash END AS row_hash,
+       CASE WHEN t.codigo IS NULL THEN 'inserted' WHEN s.codigo IS NULL THEN 'retained'
+            WHEN s.row_hash IS DISTINCT FROM t.row_hash THEN 'updated' ELSE 'unchanged' END AS status
+FROM src s FULL OUTER JOIN stored_terms t
+  ON s.versao = t.versao AND s.tabela = t.tabela AND s.codigo = t.codigo
+"""
+
+CANONICAL_TEXT_SQL = f"""WITH {_SHEET_CTES}, core AS ({_target_rows(CORE)})
+SELECT sheet_id, row_idx, concat_ws(chr(31), {", ".join(f"coalesce(trim(CAST({c} AS VARCHAR), {_WS}), '__NULL__')" for c in CORE.hashed)}) AS canonical
+FROM core
+"""
+
+FILL_OPTIONAL_SQL = f"""WITH {_SHEET_CTES}, core AS ({_target_rows(CORE)})
+SELECT sheet_id, row_idx, descricao FROM core
+"""
+
+
+def _raw_dates() -> str:
+    cols = ", ".join(f"k.vals[p.p_{c} + 1] AS {c}" for c in ("codigo", *CORE.dates))
+    return (
+        f"SELECT r.versao, r.tabela, k.sheet_id, k.row_idx, {cols} "
+        f"FROM kept k JOIN ({_position_pivot(CORE)}) p ON k.sheet_id = p.sheet_id "
+        f"JOIN routed r ON k.sheet_id = r.sheet_id"
+    )
+
+
+_DATE_CELLS = " UNION ALL ".join(
+    f"SELECT versao, tabela, codigo, sheet_id, row_idx, '{c}' AS \"column\", {c} AS raw, "
+    f"{_date(c)} AS value FROM raw_dates"
+    for c in CORE.dates
+)
+
+LENIENT_DATE_SQL = f"""WITH {_SHEET_CTES}, raw_dates AS ({_raw_dates()}), cells AS ({_DATE_CELLS})
+SELECT sheet_id, row_idx, "column", raw, value FROM cells
+"""
+
+UNPARSED_DATE_CELLS_SQL = f"""WITH {_SHEET_CTES}, raw_dates AS ({_raw_dates()}), cells AS ({_DATE_CELLS})
+SELECT versao, tabela, codigo, sheet_id, row_idx, "column", raw FROM cells
+WHERE raw IS NOT NULL AND trim(raw, {_WS}) <> '' AND value IS NULL
+"""
+
+SHEET_LABEL_PROFILE_SQL = f"""WITH {_SHEET_CTES}
+SELECT l.labels, count(*) AS sheets, list_sort(list(DISTINCT r.tabela)) AS tables,
+       list_sort(list(DISTINCT r.versao)) AS releases
+FROM labels l JOIN routed r ON l.sheet_id = r.sheet_id GROUP BY l.labels
+"""
