@@ -23,7 +23,7 @@ from termvault.functions.text import strip_label, strip_ws
 from termvault.session import BROADCAST_MAX_ROWS, bounded_broadcast, materialize
 from termvault.sources.landing import routed_sheets, source_routing
 from termvault.sources.tables import Landing
-from termvault.spec import CORE, MEDICAMENTO, OPME, TARGETS, TargetSpec
+from termvault.spec import CORE, TARGETS, TargetSpec
 
 # The header is the first of a sheet's first eight rows whose first cell starts with this
 # prefix (case-sensitive, untrimmed).
@@ -346,19 +346,3 @@ def sheet_label_profile(layout: SheetLayout) -> DataFrame:
     )
 
 
-__all__ = [
-    "CORE",
-    "HEADER_MARKER",
-    "MEDICAMENTO",
-    "OPME",
-    "SheetLayout",
-    "dedupe_grid_rows",
-    "drop_blank_keys",
-    "header_apply",
-    "header_locate",
-    "map_labels",
-    "position_value",
-    "require_columns",
-    "sheet_label_profile",
-]
-

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termvault.functions.hashing import content_hash
 from termvault.functions.text import strip_ws
 from termvault.session import bounded_broadcast
-from termvault.spec import CORE, KEY, TARGETS
+from termvault.spec import KEY, TARGETS
 
 # The procedure table, whose open-ended codes are the documented "active terms" report.
 PROCEDURE_TABLE = "22"

@@ -28,7 +28,6 @@ def _chars(text: str) -> str:
 _WS = _chars(WHITESPACE)
 _LWS = _chars(LABEL_WHITESPACE)
 _DAY = f"DATE '{REPORT_DAY.isoformat()}'"
-_ = BACKFILL_RELEASES
 
 ACTIVE_TERMS_SQL = """
 SELECT versao, codigo, termo FROM stored_terms

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termvault.operators.assemble import StagedRelease
 from termvault.sources.datasets import PartitionedDataset
-from termvault.spec import CORE, EXTENSIONS, TARGETS, TargetSpec
+from termvault.spec import CORE, TARGETS, TargetSpec
 
 
 class Staging:
@@ -65,5 +65,3 @@ class Staging:
             out = out.unionByName(p)
         return out
 
-
-__all__ = ["EXTENSIONS", "Staging"]

@@ -1,4 +1,3 @@
-import datetime as dt
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -16,18 +15,15 @@ from tests.builders import CORE_HEADER, LandingBuilder, core_sheet, rows_of
 V = "202601"
 D = "2012-10-10"
 
-
 def _empty_store(spark, root):
     tables = StoreTables(*(spark.createDataFrame([], s.schema) for s in (CORE, MEDICAMENTO, OPME)))
     return ServingStore(spark, f"{root}/store").seed(tables)
 
-
 def _core_rows(spark, rows):
     return spark.createDataFrame(
         [(v, t, c, termo, None, None, None, None, h) for v, t, c, termo, h in rows], CORE.schema
     )
 
-
 def test_merge_scenarios(spark, workdir):
     store = _empty_store(spark, workdir)
 
@@ -44,7 +40,6 @@ def test_merge_scenarios(spark, workdir):
     assert load([(V, "18", "011", " ALFA CORRIGIDO ", "hash-b")]) == (0, 0, 1)
     assert rows_of(store.read(CORE), "termo") == [("ALFA CORRIGIDO",)]
 
-
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
     stored=st.dictionaries(st.sampled_from(["01", "02", "03", "04", " 01"]), st.sampled_from(["a", "b"]), max_size=5),
@@ -63,7 +58,6 @@ def test_merge_laws(spark, stored, incoming, parts):
     assert sum(r["inserted"] + r["updated"] for r in again) == 0
     assert after.count() == len(set(stored) | set(incoming))
 
-
 def _whole_release(b, versao=V, termo_suffix="", drop_ext=False):
     """Tables 18 (standalone), 19 (two parts), 20 (standalone) and 23 (multi-table)."""
     b.file(versao, f"{versao}/TUSS 18 - x.xlsx", [("Tab 18", core_sheet([
@@ -76,11 +70,9 @@ def _whole_release(b, versao=V, termo_suffix="", drop_ext=False):
     b.file(versao, f"{versao}/TUSS 20 - x.xlsx", [("Tab 20", core_sheet([drug_row], drug_header))])
     b.file(versao, f"{versao}/TUSS - Demais terminologias.xlsx", [("Capa", []), ("Tab 23", core_sheet([["1", "U", D, None, None]]))])
 
-
 def _report(df):
     return {r["target"]: (r["inserted"], r["updated"], r["unchanged"]) for r in df.collect()}
 
-
 def test_run_release_counts_and_idempotent_rerun(spark, workdir):
     b = LandingBuilder()
     _whole_release(b)
@@ -96,7 +88,6 @@ def test_run_release_counts_and_idempotent_rerun(spark, workdir):
     assert scan.count(("termo", "19")) == 2 and ("medicamento", "20") in scan
     assert {r["tabela"] for r in staging.read(CORE, [V]).collect()} == {"18", "19", "20", "23"}
 
-
 def test_extension_absent_reports_zeros(spark, workdir):
     b = LandingBuilder()
     b.file(V, f"{V}/TUSS 18 - x.xlsx", [("Tab 18", core_sheet([["011", "A", D, None, None]]))])
@@ -107,7 +98,6 @@ def test_extension_absent_reports_zeros(spark, workdir):
     never = _report(release.load_release(spark, staging, store, "209912"))
     assert never == {"termo": (0, 0, 0), "medicamento": (0, 0, 0), "opme": (0, 0, 0)}
 
-
 def test_validation_failure_writes_nothing(spark, workdir):
     b = LandingBuilder()
     b.file(V, f"{V}/TUSS 18 - x.xlsx", [("Tab 18", core_sheet([
@@ -119,7 +109,6 @@ def test_validation_failure_writes_nothing(spark, workdir):
     assert staging.scan(V).count() == 0
     assert store.read(CORE).count() == 0
 
-
 def test_extraction_error_raises(spark, workdir):
     b = LandingBuilder()
     b.file(V, f"{V}/TUSS 18 - x.xlsx", [("Tab 18", [(0, ["sem cabeçalho"])])])
@@ -129,7 +118,6 @@ def test_extraction_error_raises(spark, workdir):
     with pytest.raises(release.ExtractionError):
         release.extract_release(spark, landing, Staging(spark, f"{workdir}/s"), "209901")
 
-
 def test_republication_updates_and_retains(spark, workdir):
     b1, b2 = LandingBuilder(), LandingBuilder()
     _whole_release(b1)
@@ -140,7 +128,6 @@ def test_republication_updates_and_retains(spark, workdir):
     assert rep["termo"] == (0, 1, 5)
     assert ("A REV",) in rows_of(store.read(CORE), "termo")
 
-
 def test_backfill_is_order_independent(spark, workdir):
     b = LandingBuilder()
     _whole_release(b, "202601")
@@ -155,7 +142,6 @@ def test_backfill_is_order_independent(spark, workdir):
     assert results[0] == results[1]
     assert len(results[0][0]) == 6
 
-
 def test_staging_sinks(spark, workdir):
     staging = Staging(spark, f"{workdir}/staging")
     rows = _core_rows(spark, [(V, "063", "001", "G", "h"), (V, "063", "001", "G", "h"), (V, "18", "1", "A", "h")])
@@ -170,7 +156,6 @@ def test_staging_sinks(spark, workdir):
     staging.write_extension(MEDICAMENTO, ext.limit(0), [V])
     assert staging.read(MEDICAMENTO, [V]).count() == 0
 
-
 def test_cascade_delete(spark, workdir):
     b = LandingBuilder()
     _whole_release(b)
@@ -186,7 +171,6 @@ def test_cascade_delete(spark, workdir):
     assert "23" not in {r["tabela"] for r in store.read(CORE).collect()}
     assert store.read(CORE).count() == 4
 
-
 def test_resume_after_partial_write_equals_one_load(spark, workdir):
     b = LandingBuilder()
     _whole_release(b)
