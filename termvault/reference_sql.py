@@ -681,3 +681,17 @@ SELECT l.labels, count(*) AS sheets, list_sort(list(DISTINCT r.tabela)) AS table
        list_sort(list(DISTINCT r.versao)) AS releases
 FROM labels l JOIN routed r ON l.sheet_id = r.sheet_id GROUP BY l.labels
 """
+
+EXTRA_ATTRIBUTES_SQL = f"""WITH {_SHEET_CTES},
+extras AS (
+  SELECT sheet_id, list({{'position': position, 'label': label}} ORDER BY position) AS ex
+  FROM mapped WHERE target = 'core' AND canonical IS NULL GROUP BY sheet_id
+)
+SELECT r.versao, r.tabela, k.sheet_id, k.row_idx, k.vals[p.p_codigo + 1] AS codigo,
+       map_from_entries(list_filter(
+         list_transform(coalesce(e.ex, []), lambda x: {{'key': x.label, 'value': k.vals[x.position + 1]}}),
+         lambda y: y.value IS NOT NULL)) AS atributos
+FROM kept k JOIN ({_position_pivot(CORE)}) p ON k.sheet_id = p.sheet_id
+JOIN routed r ON k.sheet_id = r.sheet_id
+LEFT JOIN extras e ON k.sheet_id = e.sheet_id
+"""
