@@ -53,5 +53,5 @@ def _rewrite(spark, store, deleted, touched, scratch) -> None:
         kept = {(r["versao"], r["tabela"]) for r in remaining.select("versao", "tabela").distinct().collect()}
         ds = store.dataset(spec)
         if kept:
-            ds.replace_partitions(remaining)
+            ds.replace_partitions(remaining, rebalance=True)
         ds.clear_partitions([p for p in affected if p not in kept])

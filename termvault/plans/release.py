@@ -209,7 +209,7 @@ def _merge_and_write(spark, staged, store, versoes, before_write, scratch) -> Da
             continue
         parts = spark.createDataFrame(changed, "versao string, tabela string")
         rows = merged[spec.name].join(F.broadcast(parts), ["versao", "tabela"], "left_semi")
-        store.dataset(spec).replace_partitions(rows.drop("status"))
+        store.dataset(spec).replace_partitions(rows.drop("status"), rebalance=True)
 
     return spark.createDataFrame(
         report,
@@ -294,5 +294,5 @@ def merge_into_store(
     )
     if changed.limit(1).count():
         rows = merged.join(F.broadcast(changed), ["versao", "tabela"], "left_semi")
-        store.dataset(spec).replace_partitions(rows.drop("status"))
+        store.dataset(spec).replace_partitions(rows.drop("status"), rebalance=True)
     return merged

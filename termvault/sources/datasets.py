@@ -65,13 +65,25 @@ class PartitionedDataset:
             raise
         return df.select(*self.columns)
 
-    def replace_partitions(self, df: DataFrame) -> None:
+    def _rebalanced(self, out: DataFrame) -> DataFrame:
+        """Group rows by output partition before writing, when adaptive execution can split
+        a partition holding most rows and merge small ones; without it the hint would put a
+        whole large partition in one task, so rows stay where they are."""
+        if self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+            return out.hint("rebalance", *self.partition_cols)
+        return out
+
+    def replace_partitions(self, df: DataFrame, rebalance: bool = False) -> None:
         """Replace exactly the partitions that ``df`` has rows for.
 
-        Rows are sorted within each task by partition and sort columns, which the partitioned
-        writer needs anyway, and which gives tight min/max statistics on the sort columns.
+        With ``rebalance``, rows hashed on another key (such as a merge's output) are first
+        grouped by output partition so each partition gets few, well-sized files. Rows are
+        sorted within each task by partition and sort columns, which the partitioned writer
+        needs anyway, and which gives tight min/max statistics on the sort columns.
         """
         out = df.select(*self.columns)
+        if rebalance:
+            out = self._rebalanced(out)
         if self.sort_cols:
             out = out.sortWithinPartitions(*self.partition_cols, *self.sort_cols)
         (
