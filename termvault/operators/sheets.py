@@ -30,6 +30,9 @@ from termvault.spec import CORE, TARGETS, TargetSpec
 HEADER_MARKER = "Código"
 HEADER_SEARCH_ROWS = 8
 
+# Largest number of sheet ids of one release passed to the grid scan as a pushed-down filter.
+PUSHDOWN_MAX_SHEETS = 2_000
+
 # Grid rows per dedup chunk: duplicates share (sheet, chunk), so the dedup shuffle is keyed on
 # it instead of on the sheet alone.
 DEDUP_CHUNK_ROWS = 1 << 16
@@ -128,9 +131,21 @@ class SheetLayout:
 
     @cached_property
     def grid(self) -> DataFrame:
-        """Grid rows of routed sheets (copies not yet removed)."""
-        ids = self._small(self.routed.select("sheet_id"))
-        return self.landing.sheet_rows.join(ids, "sheet_id", "left_semi")
+        """Grid rows of routed sheets (copies not yet removed).
+
+        For one release with at most ``PUSHDOWN_MAX_SHEETS`` routed sheets, their ids also go
+        into an ``IN`` filter that Parquet uses to skip row groups of other sheets, so a
+        release is read without scanning the whole grid.
+        """
+        rows = self.landing.sheet_rows
+        if self.versao is not None:
+            ids = [
+                r["sheet_id"]
+                for r in self.routed.select("sheet_id").limit(PUSHDOWN_MAX_SHEETS + 1).collect()
+            ]
+            if len(ids) <= PUSHDOWN_MAX_SHEETS:
+                rows = rows.where(F.col("sheet_id").isin(ids))
+        return rows.join(self._small(self.routed.select("sheet_id")), "sheet_id", "left_semi")
 
     @cached_property
     def headers(self) -> DataFrame:
