@@ -33,6 +33,8 @@ OUTCOME_SCHEMA = (
     "batch_id bigint, seq bigint, versao string, status string, "
     "inserted bigint, updated bigint, unchanged bigint"
 )
+# Position under which a drained stream's last landing is recorded, after the batch's own.
+FLUSH_SEQ = 1 << 30
 OPEN_SCHEMA = "batch_id bigint, versao string, first_landed timestamp_ntz, last_landed timestamp_ntz"
 
 
@@ -157,14 +159,19 @@ class ReleaseIngest:
         self._record_open(batch_id, current)
 
     def flush(self) -> None:
-        """Close the landing still open when the stream has been drained."""
+        """Close the landing still open when the stream has been drained.
+
+        The outcome is recorded under the last batch, after its own landings, and that batch's
+        open landing is then marked closed, so a repeated flush or a stream that later resumes
+        neither repeats nor loses the handling.
+        """
         latest = self._read("open", OPEN_SCHEMA).agg(F.max("batch_id").alias("b")).collect()[0]["b"]
         if latest is None:
             return
         current = self._open_landing(latest + 1)
         if current is not None:
-            self.handle(latest + 1, 0, current["versao"], current["last_landed"])
-            self._record_open(latest + 1, None)
+            self.handle(latest, FLUSH_SEQ, current["versao"], current["last_landed"])
+            self._record_open(latest, None)
 
     def results(self) -> DataFrame:
         """``versao, status, inserted, updated, unchanged`` of each label's last handling."""

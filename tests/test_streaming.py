@@ -49,3 +49,7 @@ def test_stream_handles_each_landing_once_across_restarts(spark, workdir):
     stored = {(r["versao"], r["codigo"]): r["termo"] for r in store.read(CORE).collect()}
     assert stored[("202601", "011")] == "A REV" and len(stored) == 3
     assert ingest.outcomes().where(F.col("versao") == "202601").count() == 2
+
+    before = ingest.outcomes().count()
+    ReleaseIngest(spark, listing, landing.workbook_sheets, landing.sheet_rows, staging, store, state).flush()
+    assert ingest.outcomes().count() == before
