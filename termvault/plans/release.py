@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termvault.operators.assemble import StagedRelease, staged_release, wide_rows
 from termvault.operators.constraints import validate_staged
-from termvault.operators.merge import INSERTED, UPDATED, merge_by_hash, merge_counts
+from termvault.operators.merge import INSERTED, RETAINED, UPDATED, merge_by_hash, merge_counts
 from termvault.operators.sheets import SheetLayout
 from termvault.session import Scratch, materialize
 from termvault.sources.staging import Staging
@@ -284,15 +284,19 @@ def merge_into_store(
 
     Returns the whole target after the merge with a ``status`` column (``inserted``,
     ``updated``, ``unchanged``, or ``retained`` for rows the source does not name, all other
-    releases included), and rewrites only the partitions with an inserted or updated row.
+    releases included), and rewrites only the partitions with an inserted or updated row. Only
+    the merged releases are written to scratch; other releases are read where they are, since
+    their partitions are never rewritten.
     """
-    merged = materialize(merge_by_hash(source, store.read(spec), spec))
+    current = store.read(spec)
+    merged = materialize(merge_by_hash(source, current, spec, versoes))
     changed = (
-        merged.where(F.col("status").isin(INSERTED, UPDATED) & F.col("versao").isin(*versoes))
+        merged.where(F.col("status").isin(INSERTED, UPDATED))
         .select("versao", "tabela")
         .distinct()
     )
     if changed.limit(1).count():
         rows = merged.join(F.broadcast(changed), ["versao", "tabela"], "left_semi")
         store.dataset(spec).replace_partitions(rows.drop("status"), rebalance=True)
-    return merged
+    others = current.where(~F.col("versao").isin(*versoes)).withColumn("status", F.lit(RETAINED))
+    return merged.unionByName(others)
