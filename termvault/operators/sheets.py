@@ -328,7 +328,11 @@ def position_value(spec: TargetSpec, col: str) -> Column:
 
 
 def header_locate(layout: SheetLayout) -> DataFrame:
-    return layout.headers.select("sheet_id", "header_row_idx", "error")
+    return layout.layout.select(
+        "sheet_id",
+        "header_row_idx",
+        F.when(F.col("header_row_idx").isNull(), F.lit("no_header")).alias("error"),
+    )
 
 
 def header_apply(layout: SheetLayout) -> DataFrame:

@@ -45,10 +45,12 @@ def extraction_errors(layout: SheetLayout) -> DataFrame:
         "versao", "file_id", "sheet_id", F.lit(None).cast("string").alias("target"), "error"
     )
     routed = layout.routed.select("versao", "file_id", "sheet_id")
-    headers = (
-        layout.headers.where(F.col("error").isNotNull())
-        .join(routed, "sheet_id")
-        .select("versao", "file_id", "sheet_id", F.lit(None).cast("string").alias("target"), "error")
+    headers = layout.layout.where(F.col("header_row_idx").isNull()).select(
+        "versao",
+        "file_id",
+        "sheet_id",
+        F.lit(None).cast("string").alias("target"),
+        F.lit("no_header").alias("error"),
     )
     labels = (
         layout.requirements.where(F.col("error").isNotNull())
