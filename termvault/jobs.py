@@ -5,8 +5,8 @@ Each job takes a ``SparkSession`` and the folder holding the landing tables (``r
 ``stored_medicamento``, ``stored_opme``) and request tables (``code_lookups``,
 ``term_deletions``), each as ``<name>.parquet``. Release-scoped jobs take the release label as
 a keyword argument. Jobs that write work in a fresh folder below the session's shared
-checkpoint folder: staging there is new, and the store there starts as a copy of the export,
-so the export itself is never modified.
+checkpoint folder: staging there is new, and for jobs that change the store, it starts as a copy
+of the export, so the export itself is never modified.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from termvault.operators import normalize as nrm
 from termvault.operators import sheets as sh
 from termvault.operators import terms as tq
 from termvault.plans import maintenance, release
-from termvault.session import scratch_folder
+from termvault.session import materialize, scratch_folder
 from termvault.sources import landing as land
 from termvault.sources.jdbc import relational_merge
 from termvault.sources.staging import Staging
@@ -56,6 +56,11 @@ class Workspace:
         return cls(Staging(spark, f"{root}/staging"), store)
 
 
+def _staging(spark, folder_name):
+    """A new staging area for a job that doesn't change the store."""
+    return Staging(spark, f"{scratch_folder(spark, folder_name)}/staging")
+
+
 def _landing(spark, folder):
     return Landing.read(spark, folder)
 
@@ -64,6 +69,12 @@ def _layout(spark, folder, versao=None):
     return sh.SheetLayout(_landing(spark, folder), versao)
 
 
+def _staged(spark, folder, versao):
+    """All targets of one release, computed from the grid once."""
+    layout = _layout(spark, folder, versao)
+    return asm.staged_release(layout, materialize(asm.wide_rows(layout)))
+
+
 def _store(spark, folder):
     return StoreTables.read(spark, folder)
 
@@ -180,24 +191,24 @@ def assemble_opme(spark: SparkSession, folder: str, versao: str = NEW_RELEASE) -
 
 
 def untrimmed_codes(spark: SparkSession, folder: str, versao: str = CHECKED_RELEASE) -> DataFrame:
-    return asm.untrimmed_codes(asm.assemble_core(_layout(spark, folder, versao)))
+    return asm.untrimmed_codes(_staged(spark, folder, versao).termo)
 
 
 def check_not_null(spark: SparkSession, folder: str, versao: str = CHECKED_RELEASE) -> DataFrame:
-    return con.check_not_null(asm.staged_release(_layout(spark, folder, versao)))
+    return con.check_not_null(_staged(spark, folder, versao))
 
 
 def check_primary_key(spark: SparkSession, folder: str, versao: str = CHECKED_RELEASE) -> DataFrame:
-    return con.check_primary_key(asm.staged_release(_layout(spark, folder, versao)))
+    return con.check_primary_key(_staged(spark, folder, versao))
 
 
 def check_foreign_key(spark: SparkSession, folder: str, versao: str = LOADABLE_RELEASE) -> DataFrame:
-    staged = asm.staged_release(_layout(spark, folder, versao))
+    staged = _staged(spark, folder, versao)
     return con.check_foreign_key(staged, _store(spark, folder).termo, [versao])
 
 
 def upsert_counts(spark: SparkSession, folder: str, versao: str = LOADABLE_RELEASE) -> DataFrame:
-    staged = asm.staged_release(_layout(spark, folder, versao))
+    staged = _staged(spark, folder, versao)
     return mrg.upsert_counts(staged, _store(spark, folder), [versao])
 
 
@@ -206,47 +217,47 @@ def load_report(spark: SparkSession, folder: str, versao: str = LOADABLE_RELEASE
 
 
 def reload_retained_keys(spark: SparkSession, folder: str, versao: str = LOADABLE_RELEASE) -> DataFrame:
-    staged = asm.staged_release(_layout(spark, folder, versao))
+    staged = _staged(spark, folder, versao)
     return tq.reload_retained_keys(staged, _store(spark, folder), versao)
 
 
 # Staging datasets.
 
 def staging_core_sink(spark: SparkSession, folder: str, versao: str = NEW_RELEASE) -> DataFrame:
-    ws = Workspace.create(spark, folder, "staging-core")
-    ws.staging.write_core(asm.assemble_core(_layout(spark, folder, versao)))
-    return ws.staging.read(CORE, [versao])
+    staging = _staging(spark, "staging-core")
+    staging.write_core(asm.assemble_core(_layout(spark, folder, versao)))
+    return staging.read(CORE, [versao])
 
 
 def staging_extension_sink(
     spark: SparkSession, folder: str, versao: str = NEW_RELEASE, extension: str = "opme"
 ) -> DataFrame:
     spec = target(extension)
-    ws = Workspace.create(spark, folder, "staging-extension")
+    staging = _staging(spark, "staging-extension")
     rows = asm.assemble_target(_layout(spark, folder, versao), spec)
-    ws.staging.write_extension(spec, rows, [versao])
-    return ws.staging.read(spec, [versao]).select(
+    staging.write_extension(spec, rows, [versao])
+    return staging.read(spec, [versao]).select(
         F.lit(spec.name).alias("extension"), "versao", "tabela", "codigo", "row_hash"
     )
 
 
 def staging_scan(spark: SparkSession, folder: str, versao: str = NEW_RELEASE) -> DataFrame:
-    ws = Workspace.create(spark, folder, "staging-scan")
-    release.extract_release(spark, _landing(spark, folder), ws.staging, versao)
-    return ws.staging.scan(versao)
+    staging = _staging(spark, "staging-scan")
+    release.extract_release(spark, _landing(spark, folder), staging, versao)
+    return staging.scan(versao)
 
 
 def extract_release(spark: SparkSession, folder: str, versao: str = LOADABLE_RELEASE) -> DataFrame:
-    ws = Workspace.create(spark, folder, "extract")
-    return release.extract_release(spark, _landing(spark, folder), ws.staging, versao).select(
+    staging = _staging(spark, "extract")
+    return release.extract_release(spark, _landing(spark, folder), staging, versao).select(
         "target", "versao", "tabela", "rows"
     )
 
 
 def validate_staged_release(spark: SparkSession, folder: str, versao: str = CHECKED_RELEASE) -> DataFrame:
-    ws = Workspace.create(spark, folder, "validate")
-    release.extract_release(spark, _landing(spark, folder), ws.staging, versao)
-    return con.validate_staged(ws.staging.release([versao]), ws.store.read(CORE), [versao])
+    staging = _staging(spark, "validate")
+    release.extract_release(spark, _landing(spark, folder), staging, versao)
+    return con.validate_staged(staging.release([versao]), _store(spark, folder).termo, [versao])
 
 
 # Loading into the serving store.
@@ -291,7 +302,7 @@ def relational_sink(
     ``spark.termvault.jdbc.url``). Without one, returns the counts the merge would apply
     against the store export, writing nothing."""
     spec = target(target_name)
-    source = asm.staged_release(_layout(spark, folder, versao)).get(spec.name)
+    source = _staged(spark, folder, versao).get(spec.name)
     url = url or spark.conf.get("spark.termvault.jdbc.url", None)
     if url is None:
         counts = mrg.merge_counts(

@@ -22,6 +22,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+class ValidationError(ValueError):
+    """Rows violate a not-null, primary-key or reference constraint."""
+
+
+def require_unique_keys(rows: DataFrame) -> None:
+    """Raise if a key (versao, tabela, codigo) occurs twice: a merge could not apply both rows."""
+    repeated = rows.groupBy(*KEY).count().where("count > 1").limit(20).collect()
+    if repeated:
+        keys = "; ".join(f"{r['versao']}/{r['tabela']}/{r['codigo']}" for r in repeated)
+        raise ValidationError(f"repeated keys: {keys}")
+
+
 def check_not_null(staged) -> DataFrame:
     """``target, tabela, codigo, column``: one row per staged row and null required column."""
     parts = []

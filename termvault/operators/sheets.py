@@ -30,9 +30,6 @@ from termvault.spec import CORE, TARGETS, TargetSpec
 HEADER_MARKER = "Código"
 HEADER_SEARCH_ROWS = 8
 
-# Largest number of sheet ids of one release passed to the grid scan as a pushed-down filter.
-PUSHDOWN_MAX_SHEETS = 2_000
-
 # Grid rows per dedup chunk: duplicates share (sheet, chunk), so the dedup shuffle is keyed on
 # it instead of on the sheet alone.
 DEDUP_CHUNK_ROWS = 1 << 16
@@ -68,12 +65,6 @@ def dedupe_grid_rows(df: DataFrame, chunk_rows: int = DEDUP_CHUNK_ROWS) -> DataF
     )
 
 
-def _canonical_names(labels: Column, spec: TargetSpec) -> Column:
-    """Canonical column of each label for ``spec``; null where the label is not mapped."""
-    mapping = label_map_literal(spec)
-    return F.transform(labels, lambda lab: F.try_element_at(mapping, lab))
-
-
 def _mapped_names(labels: Column, spec: TargetSpec) -> Column:
     """Each label's canonical column, or the label itself when it is not mapped."""
     mapping = label_map_literal(spec)
@@ -133,18 +124,13 @@ class SheetLayout:
     def grid(self) -> DataFrame:
         """Grid rows of routed sheets (copies not yet removed).
 
-        For one release with at most ``PUSHDOWN_MAX_SHEETS`` routed sheets, their ids also go
-        into an ``IN`` filter that Parquet uses to skip row groups of other sheets, so a
-        release is read without scanning the whole grid.
+        For chosen releases, the range of their sheet ids also goes to the scan, where Parquet
+        uses it to skip row groups of other sheets.
         """
         rows = self.landing.sheet_rows
         if self.versao is not None:
-            ids = [
-                r["sheet_id"]
-                for r in self.routed.select("sheet_id").limit(PUSHDOWN_MAX_SHEETS + 1).collect()
-            ]
-            if len(ids) <= PUSHDOWN_MAX_SHEETS:
-                rows = rows.where(F.col("sheet_id").isin(ids))
+            low, high = self.routed.agg(F.min("sheet_id"), F.max("sheet_id")).first()
+            rows = rows.where(F.col("sheet_id").between(low, high))
         return rows.join(self._small(self.routed.select("sheet_id")), "sheet_id", "left_semi")
 
     @cached_property
@@ -204,7 +190,6 @@ class SheetLayout:
         labels = F.col("labels")
         cols = []
         for spec in TARGETS:
-            canon = _canonical_names(labels, spec)
             names = _mapped_names(labels, spec)
             applies = has_header & (
                 F.lit(True) if spec.tabela is None else F.col("tabela") == F.lit(spec.tabela)
@@ -222,7 +207,7 @@ class SheetLayout:
                 (applies & error.isNull()).alias(f"{spec.name}_ok"),
             ]
             for col in _positions(spec):
-                at = F.array_position(canon, F.lit(col))
+                at = F.array_position(names, F.lit(col))
                 cols.append(F.when(applies & (at > 0), (at - 1).cast("int")).alias(f"{spec.name}_{col}"))
         core_map = label_map_literal(CORE)
         extras = F.filter(

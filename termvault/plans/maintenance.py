@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termvault.session import Scratch, materialize
+from termvault.plans.changes import StoreChange, finish_changes
+from termvault.session import materialize
 from termvault.sources.store import ServingStore
 from termvault.spec import CORE, EXTENSIONS, KEY, TARGETS
 
@@ -15,9 +16,11 @@ def cascade_delete(spark: SparkSession, store: ServingStore, deletions: DataFram
 
     A request names a key exactly; absent keys do nothing and repeated requests count once. An
     extension row goes only when its core row goes. Only partitions holding a deleted row are
-    rewritten, and a partition left with no rows is cleared. Returns ``target, versao, tabela,
+    rewritten, and a partition left with no rows is cleared. All targets change together: a
+    deletion that stops midway is finished by the next job on the store. Returns ``target, versao, tabela,
     codigo`` for each deleted row.
     """
+    finish_changes(spark, store)
     requested = deletions.select(*KEY).distinct()
     core_deleted = store.read(CORE).join(requested, list(KEY), "left_semi").select(*KEY)
     parts = [core_deleted.select(F.lit(CORE.name).alias("target"), *KEY)]
@@ -33,25 +36,26 @@ def cascade_delete(spark: SparkSession, store: ServingStore, deletions: DataFram
     deleted = materialize(deleted)
 
     touched = deleted.select("target", "versao", "tabela").distinct().collect()
-    with Scratch(spark, "cascade-delete") as scratch:
-        _rewrite(spark, store, deleted, touched, scratch)
+    if touched:
+        with StoreChange(spark, store) as change:
+            _rewrite(spark, store, deleted, touched, change)
     return deleted
 
 
-def _rewrite(spark, store, deleted, touched, scratch) -> None:
+def _rewrite(spark, store, deleted, touched, change) -> None:
+    partitions = []
     for spec in TARGETS:
-        affected = sorted({(r["versao"], r["tabela"]) for r in touched if r["target"] == spec.name})
+        affected = {(r["versao"], r["tabela"]) for r in touched if r["target"] == spec.name}
         if not affected:
             continue
-        parts_df = F.broadcast(spark.createDataFrame(affected, "versao string, tabela string"))
+        parts = F.broadcast(spark.createDataFrame(sorted(affected), "versao string, tabela string"))
         gone = deleted.where(F.col("target") == spec.name).select(*KEY)
-        remaining = scratch.table(
+        remaining = change.table(
+            spec,
             store.read(spec)
-            .join(parts_df, ["versao", "tabela"], "left_semi")
-            .join(gone, list(KEY), "left_anti")
+            .join(parts, ["versao", "tabela"], "left_semi")
+            .join(gone, list(KEY), "left_anti"),
         )
-        kept = {(r["versao"], r["tabela"]) for r in remaining.select("versao", "tabela").distinct().collect()}
-        ds = store.dataset(spec)
-        if kept:
-            ds.replace_partitions(remaining, rebalance=True)
-        ds.clear_partitions([p for p in affected if p not in kept])
+        kept = {tuple(r) for r in remaining.select("versao", "tabela").distinct().collect()}
+        partitions += [(spec.name, v, t, (v, t) in kept) for v, t in affected]
+    change.apply(partitions)

@@ -18,9 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termvault.operators.assemble import StagedRelease, staged_release, wide_rows
-from termvault.operators.constraints import validate_staged
+from termvault.operators.constraints import (
+    ValidationError,
+    require_unique_keys,
+    validate_staged,
+)
 from termvault.operators.merge import INSERTED, RETAINED, UPDATED, merge_by_hash, merge_counts
 from termvault.operators.sheets import SheetLayout
+from termvault.plans.changes import StoreChange, finish_changes
 from termvault.session import Scratch, materialize
 from termvault.sources.staging import Staging
 from termvault.sources.store import ServingStore
@@ -35,10 +40,6 @@ class ExtractionError(ValueError):
     """A release has routing, header or label errors, or no routed sheet."""
 
 
-class ValidationError(ValueError):
-    """Staged rows violate a not-null, primary-key or reference constraint."""
-
-
 def extraction_errors(layout: SheetLayout) -> DataFrame:
     """``versao, file_id, sheet_id, target, error`` for every extraction error."""
     routing = layout.routing.where(F.col("error").isNotNull()).select(
@@ -97,6 +98,8 @@ def stage_releases(
 ) -> DataFrame:
     """Extract ``versoes`` into staging; with ``stored_terms``, validate before writing.
 
+    The check covers all that a load would then find in staging: the new rows and the rows of
+    tables staged earlier that the release no longer routes.
     Returns ``target, versao, tabela, rows`` per written target and table. Tables routed in a
     release replace their staged partitions (empty ones included); staged tables the release no
     longer routes keep their rows.
@@ -116,15 +119,16 @@ def stage_releases(
 
 def _validate_and_stage(spark, layout, wide, staging, versoes, stored_terms) -> list:
     staged = staged_release(layout, wide)
-    if stored_terms is not None:
-        _raise_if_any(
-            validate_staged(staged, stored_terms, versoes), ValidationError, "constraint violations"
-        )
-    counted = {(r["target"], r["versao"], r["tabela"]): r["rows"] for r in _staged_counts(staged)}
     routed = {
         (r["versao"], r["tabela"])
         for r in layout.routed.select("versao", "tabela").distinct().collect()
     }
+    if stored_terms is not None:
+        complete = _with_staged_earlier(spark, staged, staging, versoes, routed)
+        _raise_if_any(
+            validate_staged(complete, stored_terms, versoes), ValidationError, "constraint violations"
+        )
+    counted = {(r["target"], r["versao"], r["tabela"]): r["rows"] for r in _staged_counts(staged)}
 
     report = []
     staging.write_core(staged.termo)
@@ -145,6 +149,19 @@ def _validate_and_stage(spark, layout, wide, staging, versoes, stored_terms) ->
     return report
 
 
+def _with_staged_earlier(spark, staged, staging, versoes, routed) -> StagedRelease:
+    """New rows and the staged rows of tables that no routed sheet replaces."""
+    replaced = F.broadcast(spark.createDataFrame(sorted(routed), "versao string, tabela string"))
+    return StagedRelease(
+        *(
+            staged.get(spec.name).unionByName(
+                staging.read(spec, versoes).join(replaced, ["versao", "tabela"], "left_anti")
+            )
+            for spec in TARGETS
+        )
+    )
+
+
 def extract_release(
     spark: SparkSession,
     landing: Landing,
@@ -166,30 +183,30 @@ def load_releases(
 ) -> DataFrame:
     """Merge the staged rows of ``versoes`` into the store, core first.
 
-    Validates all three targets before writing anything. Each target's merge result is
-    checkpointed, counted, and then only its partitions with an inserted or updated row are
-    rewritten, so an identical reload writes nothing. Returns ``versao, target, inserted,
+    Validates all three targets before writing anything. Each target's merge result is written
+    beside the store, counted, and then only its partitions with an inserted or updated row are
+    rewritten, so an identical reload changes nothing. A load that stops while it rewrites is
+    finished by the next job on the store. Returns ``versao, target, inserted,
     updated, unchanged`` with a row for every release and target, zeros included.
     ``before_write``, if given, receives that report after counting and before any write.
     ``validated`` skips the constraint checks when the caller has just checked these rows.
     """
     versoes = list(dict.fromkeys(versoes))
+    finish_changes(spark, store)
     staged = staging.release(versoes)
     if not validated:
         _raise_if_any(
             validate_staged(staged, store.read(CORE), versoes), ValidationError, "constraint violations"
         )
-    with Scratch(spark, "load") as scratch:
-        return _merge_and_write(spark, staged, store, versoes, before_write, scratch)
+    with StoreChange(spark, store) as change:
+        return _merge_and_write(spark, staged, store, versoes, before_write, change)
 
 
-def _merge_and_write(spark, staged, store, versoes, before_write, scratch) -> DataFrame:
-    merged = {}
+def _merge_and_write(spark, staged, store, versoes, before_write, change) -> DataFrame:
     counts = []
     for spec in TARGETS:
-        m = scratch.table(merge_by_hash(staged.get(spec.name), store.read(spec), spec, versoes))
-        merged[spec.name] = m
-        counts += merge_counts(m, spec, by=("versao", "tabela")).collect()
+        merged = merge_by_hash(staged.get(spec.name), store.read(spec), spec, versoes)
+        counts += merge_counts(change.table(spec, merged), spec, by=("versao", "tabela")).collect()
 
     totals = {}
     for r in counts:
@@ -203,15 +220,11 @@ def _merge_and_write(spark, staged, store, versoes, before_write, scratch) -> Da
     if before_write is not None:
         before_write(report)
 
-    for spec in TARGETS:
-        changed = sorted(
-            {(r["versao"], r["tabela"]) for r in counts if r["target"] == spec.name and (r["inserted"] or r["updated"])}
-        )
-        if not changed:
-            continue
-        parts = spark.createDataFrame(changed, "versao string, tabela string")
-        rows = merged[spec.name].join(F.broadcast(parts), ["versao", "tabela"], "left_semi")
-        store.dataset(spec).replace_partitions(rows.drop("status"), rebalance=True)
+    changed = {
+        (r["target"], r["versao"], r["tabela"], True) for r in counts if r["inserted"] or r["updated"]
+    }
+    if changed:
+        change.apply(changed)
 
     return spark.createDataFrame(
         report,
@@ -284,12 +297,16 @@ def merge_into_store(
 ) -> DataFrame:
     """Merge ``source`` rows of ``versoes`` into one stored target by hash.
 
+    Keys of ``source`` must be unique; a repeated one raises ``ValidationError`` before any write.
     Returns the whole target after the merge with a ``status`` column (``inserted``,
     ``updated``, ``unchanged``, or ``retained`` for rows the source does not name, all other
     releases included), and rewrites only the partitions with an inserted or updated row. Only
     the merged releases are written to scratch; other releases are read where they are, since
     their partitions are never rewritten.
     """
+    finish_changes(spark, store)
+    source = materialize(source)
+    require_unique_keys(source)
     current = store.read(spec)
     merged = materialize(merge_by_hash(source, current, spec, versoes))
     changed = (
@@ -297,8 +314,10 @@ def merge_into_store(
         .select("versao", "tabela")
         .distinct()
     )
-    if changed.limit(1).count():
-        rows = merged.join(F.broadcast(changed), ["versao", "tabela"], "left_semi")
-        store.dataset(spec).replace_partitions(rows.drop("status"), rebalance=True)
+    partitions = [(spec.name, r["versao"], r["tabela"], True) for r in changed.collect()]
+    if partitions:
+        with StoreChange(spark, store) as change:
+            change.table(spec, merged.join(F.broadcast(changed), ["versao", "tabela"], "left_semi"))
+            change.apply(partitions)
     others = current.where(~F.col("versao").isin(*versoes)).withColumn("status", F.lit(RETAINED))
     return merged.unionByName(others)

@@ -51,6 +51,32 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as the session's Hadoop configuration resolves it."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = _hadoop_path(spark, path)
+    return fs.exists(found)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below a path, sorted; none if it doesn't exist."""
+    found, fs = _hadoop_path(spark, path)
+    if not fs.exists(found):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(found) if s.isDirectory())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    found, fs = _hadoop_path(spark, path)
+    fs.delete(found, True)
+
+
 class Scratch:
     """Parquet tables written below the shared checkpoint folder for one job.
 
@@ -71,10 +97,7 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def close(self) -> None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.delete(path, True)
+        delete_folder(self.spark, self.root)
 
     def __enter__(self) -> Scratch:
         return self
