@@ -13,6 +13,7 @@ from termvault.session import materialize
 WINDOW_STEPS = 4  # doublings: a cut depends on 16 bytes
 SMALLEST, LARGEST = 16, 256  # bytes of a chunk
 CUT_BITS = 5  # one in 32 places can be a cut
+TEXTS_AT_ONCE = 500  # whose chunks are held in memory
 CHUNK_SCHEMA = "doc_id bigint, at int, size int, words int, digest bigint"
 
 # Random numbers for the gear hash, one for each byte value.
@@ -50,31 +51,29 @@ def cut_places(text: np.ndarray) -> np.ndarray:
 def chunk_documents(documents: DataFrame) -> DataFrame:
     """Chunks of every whole text: place and size in bytes, words begun, 64-bit digest."""
 
+    def chunk_text(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        codes = np.frombuffer(raw, np.uint8)
+        ends = cut_places(codes)
+        starts = np.concatenate([[0], ends[:-1]])
+        space = codes <= 32
+        begun = np.cumsum(~space & np.concatenate([[True], space[:-1]]))
+        digests = [
+            xxhash.xxh3_64_intdigest(raw[a:b])
+            for a, b in zip(starts.tolist(), ends.tolist(), strict=True)
+        ]
+        words = np.diff(begun[ends - 1], prepend=0)
+        return starts, ends - starts, words, np.array(digests, np.uint64).astype(np.int64)
+
     def chunk(batches):
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                if not text:
-                    continue
-                raw = text.encode()
-                codes = np.frombuffer(raw, np.uint8)
-                ends = cut_places(codes)
-                starts = np.concatenate([[0], ends[:-1]])
-                space = codes <= 32
-                begun = np.cumsum(~space & np.concatenate([[True], space[:-1]]))
-                words = np.diff(begun[ends - 1], prepend=0)
-                digests = [
-                    xxhash.xxh3_64_intdigest(raw[a:b])
-                    for a, b in zip(starts.tolist(), ends.tolist(), strict=True)
-                ]
-                yield pd.DataFrame(
-                    {
-                        "doc_id": doc_id,
-                        "at": starts,
-                        "size": ends - starts,
-                        "words": words,
-                        "digest": np.array(digests, np.uint64).astype(np.int64),
-                    }
-                )
+            batch = batch[batch["text"].fillna("") != ""]
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start : start + TEXTS_AT_ONCE]
+                chunked = [chunk_text(text.encode()) for text in part["text"]]
+                columns = map(np.concatenate, zip(*chunked, strict=True))
+                found = dict(zip(("at", "size", "words", "digest"), columns, strict=True))
+                doc_id = np.repeat(part["doc_id"].to_numpy(), [len(c[0]) for c in chunked])
+                yield pd.DataFrame({"doc_id": doc_id, **found})
 
     return documents.select("doc_id", "text").mapInPandas(chunk, CHUNK_SCHEMA)
 
