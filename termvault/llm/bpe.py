@@ -13,7 +13,8 @@ import functools
 import hashlib
 import json
 import os
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -30,9 +31,12 @@ PIECES = regex.compile(
     rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 )
 SPACE_THEN_WHITE = regex.compile(f" [{WHITE}]")
-# What one Python process remembers at most, twice over: encoded words and compatible pairs.
+# What one Python process remembers at most, twice over: encoded words, compatible pairs of tokens
+# and last tokens of prefixes up to some length.
 CACHED_WORDS = 200_000
 CACHED_PAIRS = 300_000
+CACHED_PREFIXES = 400_000
+LONGEST_PREFIX = 48
 
 ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
@@ -104,17 +108,18 @@ class VocabularyAutomaton:
             self._ending[state] = found
         return found
 
-    def tokens_by_end(self, piece: bytes) -> Iterator[tuple[tuple[int, int], ...]]:
-        """For each position, (token, length) of every token that ends there, longest first."""
-        state = size = 0
-        for byte in piece:
-            while state and byte not in self.next[state]:
-                state = self.link[state]
-                size = self.length[state]
-            state = self.next[state].get(byte, 0)
-            size = size + 1 if state else 0
-            whole = size == self.length[state]
-            yield self._ending_in(state if whole else self.link[state])
+    def step(self, state: int, size: int, byte: int) -> tuple[int, int]:
+        """Read one more byte: the state of the longest suffix in any token, and its length."""
+        follow = self.next
+        while state and byte not in follow[state]:
+            state = self.link[state]
+            size = self.length[state]
+        state = follow[state].get(byte, 0)
+        return state, size + 1 if state else 0
+
+    def ending(self, state: int, size: int) -> tuple[tuple[int, int], ...]:
+        """(token, length) of every token that ends here, longest first."""
+        return self._ending_in(state if size == self.length[state] else self.link[state])
 
 
 class WordwiseEncoder:
@@ -131,7 +136,8 @@ class WordwiseEncoder:
         )
 
         def pack(word: str) -> bytes:
-            return np.array(encode_word(word), "<u4").tobytes()
+            ids = encode_word(word)
+            return struct.pack(f"<{len(ids)}I", *ids)
 
         self.words = Memory(lambda word: pack(" " + word), CACHED_WORDS)
         self.starts = Memory(pack, CACHED_WORDS)
@@ -178,6 +184,7 @@ class BytePairEncoder(WordwiseEncoder):
         self.automaton = VocabularyAutomaton(tokens)
         self.edges: tuple[dict, dict] = ({}, {})
         self.pairs = Memory(self._compatible, CACHED_PAIRS)
+        self.prefixes = Memory(self._last_token, CACHED_PREFIXES)
 
     def _edge(self, token: int, side: int) -> tuple[tuple[int, int], ...]:
         """The symbols at one edge of a token while it is merged, each with the rank ending it."""
@@ -211,22 +218,47 @@ class BytePairEncoder(WordwiseEncoder):
             else:
                 j += 1
 
+    def _last_token(self, prefix: bytes) -> tuple[int, int, int, int]:
+        """Automaton state, length of its match, last token and its length for one prefix."""
+        prefixes, pairs, automaton = self.prefixes, self.pairs, self.automaton
+        state, size, _, _ = prefixes[prefix[:-1]] if len(prefix) > 1 else (0, 0, -1, 0)
+        state, size = automaton.step(state, size, prefix[-1])
+        for token, length in automaton.ending(state, size):
+            before = prefix[:-length]
+            if not before or pairs[prefixes[before][2], token]:
+                return state, size, token, length
+        raise ValueError(f"no token ends {prefix!r}")
+
     def encode_piece(self, piece: bytes) -> list[int]:
-        last, pairs = [(-1, 0)], self.pairs
-        for end, tokens in enumerate(self.automaton.tokens_by_end(piece), 1):
-            for found in tokens:
-                size = found[1]
-                if size == end or pairs[last[end - size][0], found[0]]:
+        """The ids of one piece: the last token of every prefix, then back from the end.
+
+        Words share many prefixes, so the last tokens of short ones are remembered.
+        """
+        ids = []
+        if len(piece) <= LONGEST_PREFIX:
+            while piece:
+                _, _, token, length = self.prefixes[piece]
+                ids.append(token)
+                piece = piece[:-length]
+            return ids[::-1]
+        last, state, size = [(-1, 0)], 0, 0
+        for end, byte in enumerate(piece, 1):
+            state, size = self.automaton.step(state, size, byte)
+            for found in self.automaton.ending(state, size):
+                before = end - found[1]
+                if not before or self.pairs[last[before][0], found[0]]:
                     last.append(found)
                     break
-        ids, end = [], len(piece)
+        end = len(piece)
         while end:
-            token, size = last[end]
+            token, length = last[end]
             ids.append(token)
-            end -= size
+            end -= length
         return ids[::-1]
 
     def _encode_word(self, word: str) -> list[int]:
+        if (word[:1] == " " or word[:1].isalpha()) and word[1:].isalpha():
+            return self.encode_piece(word.encode())  # letters alone are always one piece
         encode = self.encode_piece
         return [i for piece in PIECES.findall(word) for i in encode(piece.encode())]
 

@@ -13,10 +13,10 @@ WINDOW = 5
 
 # Share of a document that each rule looks at; a document above the rule's cutoff is rejected.
 RULES = {
-    "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "long_words": F.col("word_chars") / F.greatest("n_words", F.lit(1)) / 100,
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "long_words": "word_chars / greatest(n_words, 1) / 100",
 }
 CUTOFFS = [i / 50 for i in range(1, 41)]
 
@@ -128,7 +128,7 @@ def safe_cutoffs(
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     rules = F.explode(
-        F.array(*(F.struct(F.lit(k).alias("rule"), v.alias("share")) for k, v in RULES.items()))
+        F.array(*(F.struct(F.lit(k).alias("rule"), F.expr(v).alias("share")) for k, v in RULES.items()))
     )
     held = statistics.join(good, "doc_id", "left_semi").select("lang", rules.alias("r"))
     # The counts above all cutoffs come from one small histogram per language and rule.
@@ -177,7 +177,7 @@ def judge_quality(
     )
     broken = F.array_compact(
         F.array(
-            *(F.when(share > F.col("cutoffs")[F.lit(rule)], F.lit(rule)) for rule, share in RULES.items())
+            *(F.when(F.expr(share) > F.col("cutoffs")[F.lit(rule)], F.lit(rule)) for rule, share in RULES.items())
         )
     )
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -62,7 +62,10 @@ class UnigramCounter:
 
     def count(self, text: str) -> tuple[int, int]:
         """Tokens of a text, and how many of them are unknown."""
-        counts = list(map(self.words.__getitem__, text.split(" "))) if text else []
+        if not text:
+            return 0, 0
+        # A text that begins with a space isn't given another one.
+        counts = list(map(self.words.__getitem__, text.removeprefix(" ").split(" ")))
         return sum(c[0] for c in counts), sum(c[1] for c in counts)
 
 
