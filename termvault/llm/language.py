@@ -14,7 +14,7 @@ ORDER = 5  # characters of the longest n-gram
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 UNDETERMINED = "und"
 LANGUAGE_SCHEMA = "lang_pred string, score double, cross_entropy double, rejected boolean"
-SLICE_CHARS = 2_000_000  # characters scored at once
+SLICE_CHARS = 250_000  # characters scored at once, which take about 150 bytes each
 
 
 @functools.cache
@@ -244,6 +244,7 @@ def identify_languages(
     def predict(texts: pd.Series) -> pd.DataFrame:
         return shared.value.predict(texts)
 
-    return others.withColumn("_language", predict("text")).select(
+    # Called nondeterministic so that a filter on its result doesn't compute it a second time.
+    return others.withColumn("_language", predict.asNondeterministic()("text")).select(
         *(others[c] for c in others.columns), "_language.*"
     )
