@@ -129,7 +129,12 @@ class WordwiseEncoder:
     stand for themselves wherever a text holds them.
     """
 
-    def __init__(self, encode_word: Callable[[str], list[int]], special: dict[str, int]):
+    def __init__(
+        self,
+        encode_word: Callable[[str], list[int]],
+        special: dict[str, int],
+        cached_words: int = CACHED_WORDS,
+    ):
         self.special = special
         self._special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")"
@@ -139,8 +144,8 @@ class WordwiseEncoder:
             ids = encode_word(word)
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        self.words = Memory(lambda word: pack(" " + word), CACHED_WORDS)
-        self.starts = Memory(pack, CACHED_WORDS)
+        self.words = Memory(lambda word: pack(" " + word), cached_words)
+        self.starts = Memory(pack, cached_words // 4)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""

@@ -16,6 +16,7 @@ from termvault.llm.bpe import WordwiseEncoder
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 PACKED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint"
+CACHED_WORDS = 100_000  # fewer than the library could use: later stages share the memory
 WINDOWS_PER_BATCH = 1 << 32  # sequence numbers that each batch of documents has for itself
 
 
@@ -26,7 +27,9 @@ def library_encoder(vocabulary: str) -> WordwiseEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return WordwiseEncoder(lambda w: tokenizer.encode(w, add_special_tokens=False).ids, special)
+    return WordwiseEncoder(
+        lambda word: tokenizer.encode(word, add_special_tokens=False).ids, special, CACHED_WORDS
+    )
 
 
 def cut_points(tokens: int, capacity: int, leftover_piece: int) -> list[int]:
