@@ -7,19 +7,19 @@ V = "202601"
 
 
 def _release(b: LandingBuilder, versao=V):
-    b.file(versao, f"{versao}/TUSS 18 - DIÁRIAS E TAXAS - VERSÃO {versao}.xlsx",
+    b.file(versao, f"{versao}/TUSS 18 - quartos {versao}.xlsx",
            [("Capa", []), ("Tab 18", [])])
-    b.file(versao, f"{versao}/TUSS - Demais terminologias - VERSÃO {versao}.xlsx",
+    b.file(versao, f"{versao}/TUSS - Demais terminologias, edição {versao}.xlsx",
            [("Capa", []), ("Índice", []), ("Tab 23", []), ("Tab 24 ", []),
             ("Lista de terminologias", []), ("Capacidade Tab 36", [])])
-    b.file(versao, f"{versao}/opme/TUSS 19 - materiais e OPME - VERSÃO {versao}_PARTE_1.xlsx",
+    b.file(versao, f"{versao}/implantes/TUSS 19 lote A.xlsx",
            [("Capa", []), ("P1", [])])
-    b.file(versao, f"{versao}/opme/TUSS 19 - materiais e OPME - VERSÃO {versao}_PARTE_2.xlsx",
+    b.file(versao, f"{versao}/implantes/TUSS 19 lote B.xlsx",
            [("CAPA ", []), ("P2", [])])
-    b.file(versao, f"{versao}/~$lock.xlsx", [("Capa", []), ("Tab 99", [])])
-    b.file(versao, f"{versao}/TUSS 64 - Envio de dados para ANS.xlsx", [("Capa", []), ("Tab 18", [])])
+    b.file(versao, f"{versao}/~$aberto.xlsx", [("Capa", []), ("Tab 99", [])])
+    b.file(versao, f"{versao}/TUSS 64 - formulário.xlsx", [("Capa", []), ("Tab 18", [])])
     b.file(versao, f"{versao}/TUSS 640 - outro.xlsx", [("Tab 18", [])])
-    b.file(versao, f"{versao}/nota técnica.pdf")
+    b.file(versao, f"{versao}/leia-me.pdf")
 
 
 def test_scan_skips_locks_submissions_and_other_files(spark):
@@ -53,7 +53,7 @@ def test_routing_and_order(spark):
 def test_routing_errors(spark):
     b = LandingBuilder()
     b.file(V, f"{V}/TUSS 18 - x.xlsx", [("Capa", []), ("Tab 18", []), ("Tab 18 (2)", [])])
-    b.file(V, f"{V}/planilha aleatoria.xlsx", [("Plan1", [])])
+    b.file(V, f"{V}/rascunho.xlsx", [("Plan1", [])])
     b.file(V, f"{V}/TUSS - Demais terminologias.xlsx", [("Tab 25", []), ("Resumo", [])])
     b.file(V, f"{V}/TUSS 22 - vazio.xlsx", [("Capa", [])])
     b.file("202699", "202699/TUSS 18 - so erro.xlsx", [("A", []), ("B", [])])
@@ -83,15 +83,15 @@ def test_table_number_stays_text_and_fanout(spark):
 def test_release_inventory(spark):
     b = LandingBuilder()
     _release(b)
-    b.file(V, f"{V}/planilha aleatoria.xlsx", [("Plan1", [])])
+    b.file(V, f"{V}/rascunho.xlsx", [("Plan1", [])])
     lnd = b.build(spark)
     inv = {r["rel_path"].rsplit("/", 1)[-1]: r for r in land.release_inventory(lnd.release_files, lnd.workbook_sheets).collect()}
-    assert inv["~$lock.xlsx"]["status"] == "lock"
-    assert inv["TUSS 64 - Envio de dados para ANS.xlsx"]["status"] == "submission"
+    assert inv["~$aberto.xlsx"]["status"] == "lock"
+    assert inv["TUSS 64 - formulário.xlsx"]["status"] == "submission"
     assert inv["TUSS 640 - outro.xlsx"]["status"] == "submission"
-    assert inv["nota técnica.pdf"]["status"] == "not_workbook"
-    assert inv["nota técnica.pdf"]["data_sheets"] is None
-    assert inv["planilha aleatoria.xlsx"]["status"] == "rejected"
-    assert inv["planilha aleatoria.xlsx"]["tables"] == []
-    multi = inv[f"TUSS - Demais terminologias - VERSÃO {V}.xlsx"]
+    assert inv["leia-me.pdf"]["status"] == "not_workbook"
+    assert inv["leia-me.pdf"]["data_sheets"] is None
+    assert inv["rascunho.xlsx"]["status"] == "rejected"
+    assert inv["rascunho.xlsx"]["tables"] == []
+    multi = inv[f"TUSS - Demais terminologias, edição {V}.xlsx"]
     assert multi["status"] == "routed" and multi["data_sheets"] == 2 and multi["tables"] == ["23", "24"]

@@ -32,13 +32,15 @@ def test_merge_scenarios(spark, workdir):
         c = merge_counts(merged, CORE).collect()
         return tuple(sum(r[k] for r in c) for k in ("inserted", "updated", "unchanged"))
 
-    assert load([(V, "18", "011", "ALFA", "hash-a")]) == (1, 0, 0)
-    assert load([(V, "18", "011", "ALFA", "hash-a")]) == (0, 0, 1)
-    assert load([(V, "18", "011", "ALFA CORRIGIDO", "hash-b")]) == (0, 1, 0)
-    assert rows_of(store.read(CORE), "termo", "row_hash") == [("ALFA CORRIGIDO", "hash-b")]
-    # equal hash keeps the stored text even if the incoming text differs
-    assert load([(V, "18", "011", " ALFA CORRIGIDO ", "hash-b")]) == (0, 0, 1)
-    assert rows_of(store.read(CORE), "termo") == [("ALFA CORRIGIDO",)]
+    gauze, tape = (V, "41", "g7", "Gaze", "g1"), (V, "41", "t2", "Fita", "t1")
+    assert load([gauze, tape]) == (2, 0, 0)
+    # One changed hash, one equal hash whose text differs: only the first row is overwritten.
+    assert load([(*gauze[:3], "Gaze dupla", "g2"), (*tape[:3], " Fita ", "t1")]) == (0, 1, 1)
+    assert rows_of(store.read(CORE), "termo", "row_hash") == [("Fita", "t1"), ("Gaze dupla", "g2")]
+    # A row that the source leaves out stays stored and isn't counted.
+    assert load([(V, "41", "n1", "Nova", "n")]) == (1, 0, 0)
+    assert store.read(CORE).count() == 3
+
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
@@ -61,12 +63,12 @@ def test_merge_laws(spark, stored, incoming, parts):
 def _whole_release(b, versao=V, termo_suffix="", drop_ext=False):
     """Tables 18 (standalone), 19 (two parts), 20 (standalone) and 23 (multi-table)."""
     b.file(versao, f"{versao}/TUSS 18 - x.xlsx", [("Tab 18", core_sheet([
-        ["011", "A" + termo_suffix, D, None, None], ["012", "B", D, None, None]]))])
+        ["r1", "A" + termo_suffix, D, None, None], ["r2", "B", D, None, None]]))])
     opme_header = [*CORE_HEADER, "Modelo", "Fabricante"]
-    b.file(versao, f"{versao}/d/TUSS 19 - p1.xlsx", [("P1", core_sheet([["019a", "S", D, None, None, "M", "F"]], opme_header))])
-    b.file(versao, f"{versao}/d/TUSS 19 - p2.xlsx", [("P2", core_sheet([["019b", "P", D, None, None, "M2", "F2"]], opme_header))])
+    b.file(versao, f"{versao}/d/TUSS 19 - p1.xlsx", [("P1", core_sheet([["k3", "S", D, None, None, "M", "F"]], opme_header))])
+    b.file(versao, f"{versao}/d/TUSS 19 - p2.xlsx", [("P2", core_sheet([["k4", "P", D, None, None, "M2", "F2"]], opme_header))])
     drug_header = [*CORE_HEADER, "Apresentação"] if not drop_ext else CORE_HEADER
-    drug_row = ["900", "D", D, None, None, "COMP"] if not drop_ext else ["900", "D", D, None, None]
+    drug_row = ["f8", "D", D, None, None, "Gotas"] if not drop_ext else ["f8", "D", D, None, None]
     b.file(versao, f"{versao}/TUSS 20 - x.xlsx", [("Tab 20", core_sheet([drug_row], drug_header))])
     b.file(versao, f"{versao}/TUSS - Demais terminologias.xlsx", [("Capa", []), ("Tab 23", core_sheet([["1", "U", D, None, None]]))])
 
@@ -90,7 +92,7 @@ def test_run_release_counts_and_idempotent_rerun(spark, workdir):
 
 def test_extension_absent_reports_zeros(spark, workdir):
     b = LandingBuilder()
-    b.file(V, f"{V}/TUSS 18 - x.xlsx", [("Tab 18", core_sheet([["011", "A", D, None, None]]))])
+    b.file(V, f"{V}/TUSS 18 - x.xlsx", [("Tab 18", core_sheet([["r1", "A", D, None, None]]))])
     landing = b.build(spark)
     staging, store = Staging(spark, f"{workdir}/staging"), _empty_store(spark, workdir)
     rep = _report(release.run_release(spark, landing, staging, store, V))
@@ -101,7 +103,7 @@ def test_extension_absent_reports_zeros(spark, workdir):
 def test_validation_failure_writes_nothing(spark, workdir):
     b = LandingBuilder()
     b.file(V, f"{V}/TUSS 18 - x.xlsx", [("Tab 18", core_sheet([
-        ["011", "A", D, None, None], ["011", "A", D, None, None], ["Nota: rodapé"]]))])
+        ["r1", "A", D, None, None], ["r1", "A", D, None, None], ["Nota: rodapé"]]))])
     landing = b.build(spark)
     staging, store = Staging(spark, f"{workdir}/staging"), _empty_store(spark, workdir)
     with pytest.raises(release.ValidationError):
@@ -162,12 +164,12 @@ def test_cascade_delete(spark, workdir):
     staging, store = Staging(spark, f"{workdir}/staging"), _empty_store(spark, workdir)
     release.run_release(spark, b.build(spark), staging, store, V)
     requests = spark.createDataFrame(
-        [(V, "19", "019a"), (V, "19", "019a"), (V, "23", "1"), (V, "99", "nada")],
+        [(V, "19", "k3"), (V, "19", "k3"), (V, "23", "1"), (V, "99", "nada")],
         "versao string, tabela string, codigo string",
     )
     deleted = rows_of(maintenance.cascade_delete(spark, store, requests))
-    assert deleted == [("opme", V, "19", "019a"), ("termo", V, "19", "019a"), ("termo", V, "23", "1")]
-    assert rows_of(store.read(OPME), "codigo") == [("019b",)]
+    assert deleted == [("opme", V, "19", "k3"), ("termo", V, "19", "k3"), ("termo", V, "23", "1")]
+    assert rows_of(store.read(OPME), "codigo") == [("k4",)]
     assert "23" not in {r["tabela"] for r in store.read(CORE).collect()}
     assert store.read(CORE).count() == 4
 

@@ -50,20 +50,20 @@ def test_collision_and_wrong_registration_label(spark):
     both = ["Código do Termo", "Termo", "Grupo", *CORE_HEADER[2:]]
     b.file(V, f"{V}/TUSS 18 - a.xlsx", [("Tab 18", core_sheet([["01", "A", "G", None, None, None]], both))])
     drug = [*CORE_HEADER, "Apresentação", "Laboratório", "Registro Anvisa"]
-    b.file(V, f"{V}/TUSS 20 - b.xlsx", [("Tab 20", core_sheet([["90000001", "X", None, None, None, "COMP", "ACME", "123"]], drug))])
+    b.file(V, f"{V}/TUSS 20 - b.xlsx", [("Tab 20", core_sheet([["77", "X", None, None, None, "Gotas", "Oficina Um", "123"]], drug))])
     lay = _layout(spark, b)
     req = {(r["target"], r["error"]) for r in sh.require_columns(lay).collect()}
     assert ("core", "label_collision") in req
     assert ("medicamento", None) in req
     med = nrm.normalize_medicamento(lay).first()
-    assert (med["codigo"], med["apresentacao"], med["laboratorio"], med["registro_anvisa"]) == ("90000001", "COMP", "ACME", None)
+    assert (med["codigo"], med["apresentacao"], med["laboratorio"], med["registro_anvisa"]) == ("77", "Gotas", "Oficina Um", None)
     assert nrm.normalize_core(lay).where(F.col("codigo") == "01").count() == 0
 
 
 def test_blank_codes_dropped_text_kept_untrimmed(spark):
     b = LandingBuilder()
     data = [
-        ["00000042 ", "\tBETA ", "2012-10-10 00:00:00", None, ""],
+        ["0081 ", "\tBETA ", "2012-10-10 00:00:00", None, ""],
         [None, "continuação", None, None, None],
         ["", "vazio", None, None, None],
         ["\t", "tab", None, None, None],
@@ -76,10 +76,10 @@ def test_blank_codes_dropped_text_kept_untrimmed(spark):
     b.file(V, f"{V}/TUSS 18 - a.xlsx", [("Tab 18", grid)])
     lay = _layout(spark, b)
     core = {r["codigo"]: r for r in nrm.normalize_core(lay).collect()}
-    assert sorted(core) == [" 07", "00000042 ", "Nota 1: texto de rodapé"]
-    assert core["00000042 "]["termo"] == "\tBETA "
-    assert core["00000042 "]["inicio_vigencia"] == dt.date(2012, 10, 10)
-    assert core["00000042 "]["fim_implantacao"] is None
+    assert sorted(core) == [" 07", "0081 ", "Nota 1: texto de rodapé"]
+    assert core["0081 "]["termo"] == "\tBETA "
+    assert core["0081 "]["inicio_vigencia"] == dt.date(2012, 10, 10)
+    assert core["0081 "]["fim_implantacao"] is None
     assert core["Nota 1: texto de rodapé"]["termo"] is None
     assert core[" 07"]["inicio_vigencia"] == dt.date(2013, 1, 5)
     unparsed = rows_of(nrm.unparsed_date_cells(lay), "codigo", "column", "raw")
@@ -102,12 +102,12 @@ def test_extra_attributes_and_optional_description(spark):
 def test_parts_kept_together_and_extensions(spark):
     b = LandingBuilder()
     opme_header = [*CORE_HEADER, "Modelo", "Fabricante", "Registro Anvisa", "Classe de Risco", "NOME TÉCNICO"]
-    b.file(V, f"{V}/d/TUSS 19 - p1.xlsx", [("Capa", []), ("P1", core_sheet([["019a", "STENT", "2012-10-10", None, None, "M1", "ACME", "1", "III", "STENT CORONÁRIO"]], opme_header))])
-    b.file(V, f"{V}/d/TUSS 19 - p2.xlsx", [("Capa", []), ("P2", core_sheet([["019b", "PRÓTESE", "2013-01-01", None, None, None, "BETA", None, "IV", None]], opme_header))])
+    b.file(V, f"{V}/d/TUSS 19 - p1.xlsx", [("Capa", []), ("P1", core_sheet([["v-1", "Válvula", "2012-10-10", None, None, "M1", "Oficina Um", "1", "III", "Válvula mitral"]], opme_header))])
+    b.file(V, f"{V}/d/TUSS 19 - p2.xlsx", [("Capa", []), ("P2", core_sheet([["p-2", "Parafuso", "2013-01-01", None, None, None, "Oficina Dois", None, "IV", None]], opme_header))])
     lay = sh.SheetLayout(b.build(spark), V)
     staged = asm.staged_release(lay)
-    assert rows_of(staged.termo, "tabela", "codigo") == [("19", "019a"), ("19", "019b")]
+    assert rows_of(staged.termo, "tabela", "codigo") == [("19", "v-1"), ("19", "p-2")]
     opme = rows_of(staged.opme, "versao", "tabela", "codigo", "modelo", "fabricante")
-    assert opme == [(V, "19", "019a", "M1", "ACME"), (V, "19", "019b", None, "BETA")]
+    assert opme == [(V, "19", "v-1", "M1", "Oficina Um"), (V, "19", "p-2", None, "Oficina Dois")]
     assert staged.medicamento.count() == 0
     assert list(staged.termo.columns) == ["versao", "tabela", "codigo", "termo", "descricao", "inicio_vigencia", "fim_vigencia", "fim_implantacao", "row_hash"]
