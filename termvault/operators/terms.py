@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termvault.functions.hashing import content_hash
 from termvault.functions.text import strip_ws
-from termvault.session import bounded_broadcast
+from termvault.session import materialize
 from termvault.spec import KEY, TARGETS
 
 # The procedure table, whose open-ended codes are the documented "active terms" report.
@@ -48,9 +48,9 @@ def active_terms(terms: DataFrame, versao: str | None = None, tabela: str = PROC
 def term_lookup(lookups: DataFrame, terms: DataFrame) -> DataFrame:
     """Every stored row matching a lookup's table and code exactly, in every release.
 
-    The store is matched against the distinct requested keys first; the lookups then join that
-    per-key result, broadcast when its size is proven small. A code that takes a large share
-    of all requests is thus never gathered into one shuffle partition.
+    The store is matched against the distinct requested keys first. That result is written once,
+    so Spark knows its size in bytes: it is broadcast to the lookups below the session's
+    threshold, else joined by a shuffle in which adaptive execution splits a hot code.
     """
     requested = lookups.select("lookup_id", "tabela", "codigo")
     matches = (
@@ -58,7 +58,7 @@ def term_lookup(lookups: DataFrame, terms: DataFrame) -> DataFrame:
         .distinct()
         .join(terms.select("versao", "tabela", "codigo", "termo", "descricao"), ["tabela", "codigo"])
     )
-    return requested.join(bounded_broadcast(matches), ["tabela", "codigo"]).select(
+    return requested.join(materialize(matches), ["tabela", "codigo"]).select(
         "lookup_id", "versao", "tabela", "codigo", "termo", "descricao"
     )
 
@@ -184,34 +184,53 @@ def release_index(terms: DataFrame) -> DataFrame:
 
 
 def release_change_summary(terms: DataFrame) -> DataFrame:
-    """Per consecutive release pair and table: added, removed, changed, unchanged keys."""
-    idx = F.broadcast(release_index(terms))
-    rows = terms.select("versao", "tabela", "codigo", "row_hash").join(idx, "versao")
-    pairs = idx.alias("f").join(
-        idx.alias("t"), F.col("t.idx") == (F.col("f.idx") + 1)
-    ).select(
-        F.col("f.idx").alias("pair"),
-        F.col("f.versao").alias("from_versao"),
-        F.col("t.versao").alias("to_versao"),
-    )
-    side_a = rows.where(~F.col("is_last")).select(
-        F.col("idx").alias("pair"), "tabela", "codigo",
-        F.col("row_hash").alias("hash_a"), F.lit(True).alias("a_in"),
-    )
-    side_b = rows.where(F.col("idx") > 0).select(
-        (F.col("idx") - 1).alias("pair"), "tabela", "codigo",
-        F.col("row_hash").alias("hash_b"), F.lit(True).alias("b_in"),
-    )
-    joined = side_a.join(side_b, ["pair", "tabela", "codigo"], "full_outer")
-    change = F.coalesce(
-        _classify(F.col("a_in"), F.col("b_in"), F.col("hash_a"), F.col("hash_b")),
-        F.lit("unchanged"),
+    """Per consecutive release pair and table: added, removed, changed, unchanged keys.
+
+    Rows are compared with the same key's last and next rows, so the store is shuffled once, by
+    key. A row tells what its own release did to the key, and whether the next one removed it.
+    """
+    in_order = Window.orderBy("versao")  # one row per release
+    releases = terms.select("versao").distinct().select(
+        "versao",
+        F.lag("versao").over(in_order).alias("earlier"),
+        F.lead("versao").over(in_order).alias("later"),
+    )
+    of_key = Window.partitionBy("tabela", "codigo").orderBy("versao")
+    rows = (
+        terms.select("versao", "tabela", "codigo", "row_hash")
+        .join(F.broadcast(releases), "versao")
+        .withColumn("last", F.lag(F.struct("versao", "row_hash")).over(of_key))
+        .withColumn("next", F.lead("versao").over(of_key))
+    )
+
+    def step(from_versao: str, to_versao: str, change: F.Column) -> F.Column:
+        return F.struct(
+            F.col(from_versao).alias("from_versao"),
+            F.col(to_versao).alias("to_versao"),
+            change.alias("change"),
+        )
+
+    arrival = (
+        F.when(~F.col("last.versao").eqNullSafe(F.col("earlier")), F.lit("added"))
+        .when(~F.col("last.row_hash").eqNullSafe(F.col("row_hash")), F.lit("changed"))
+        .otherwise(F.lit("unchanged"))
     )
-    counts = joined.withColumn("change", change).groupBy("pair", "tabela").agg(
-        *[F.count_if(F.col("change") == c).alias(c) for c in ("added", "removed", "changed", "unchanged")]
+    steps = F.array(
+        F.when(F.col("earlier").isNotNull(), step("earlier", "versao", arrival)),
+        F.when(
+            F.col("later").isNotNull() & ~F.col("next").eqNullSafe(F.col("later")),
+            step("versao", "later", F.lit("removed")),
+        ),
     )
-    return counts.join(F.broadcast(pairs), "pair").select(
-        "from_versao", "to_versao", "tabela", "added", "removed", "changed", "unchanged"
+    return (
+        rows.select("tabela", F.inline(F.filter(steps, lambda x: x.isNotNull())))
+        .groupBy("from_versao", "to_versao", "tabela")
+        .agg(
+            *[
+                F.count_if(F.col("change") == c).alias(c)
+                for c in ("added", "removed", "changed", "unchanged")
+            ]
+        )
     )
 
 
@@ -240,8 +259,8 @@ def lookup_validity_audit(lookups: DataFrame, terms: DataFrame) -> DataFrame:
     """Per lookup: the latest release holding the code, and whether it was valid that day.
 
     The store is reduced to one row per key (its latest release) and to the requested keys;
-    each lookup then matches at most one row of that result, which is broadcast when its size
-    is proven small, so a hot code never lands in a single shuffle partition.
+    each lookup then matches at most one row of that result, which is written once and, by its
+    size in bytes, broadcast or joined by a shuffle.
     """
     requested = lookups.select("tabela", "codigo").distinct()
     latest = (
@@ -254,7 +273,7 @@ def lookup_validity_audit(lookups: DataFrame, terms: DataFrame) -> DataFrame:
     )
     day = F.coalesce(F.col("as_of_date"), F.to_date(F.col("requested_at")))
     joined = lookups.select("lookup_id", "tabela", "codigo", day.alias("day")).join(
-        bounded_broadcast(latest), ["tabela", "codigo"], "left"
+        materialize(latest), ["tabela", "codigo"], "left"
     )
     valid = F.when(
         F.col("found_versao").isNotNull(),
@@ -337,7 +356,7 @@ def lookup_near_misses(lookups: DataFrame, terms: DataFrame) -> DataFrame:
         .groupBy("tabela", "codigo")
         .agg(F.array_sort(F.collect_list("suggestion")).alias("suggestions"))
     )
-    return requested.join(suggestions, ["tabela", "codigo"]).select(
+    return requested.join(materialize(suggestions), ["tabela", "codigo"]).select(
         "lookup_id",
         "tabela",
         "codigo",

@@ -15,7 +15,7 @@ recorded outcomes and only reapplies the idempotent load, so no handling is repe
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -158,9 +158,11 @@ class ReleaseIngest:
                        "last_landed": run["last_landed"]}
         self._record_open(batch_id, current)
 
-    def flush(self) -> None:
+    def flush(self, landed_by: dt.datetime | None = None) -> None:
         """Close the landing still open when the stream has been drained.
 
+        With ``landed_by``, it stays open if its last file landed later than that.
+
         The outcome is recorded under the last batch, after its own landings, and that batch's
         open landing is then marked closed, so a repeated flush or a stream that later resumes
         neither repeats nor loses the handling.
@@ -169,7 +171,7 @@ class ReleaseIngest:
         if latest is None:
             return
         current = self._open_landing(latest + 1)
-        if current is not None:
+        if current is not None and (landed_by is None or current["last_landed"] <= landed_by):
             self.handle(latest, FLUSH_SEQ, current["versao"], current["last_landed"])
             self._record_open(latest, None)
 
@@ -183,19 +185,15 @@ class ReleaseIngest:
             .select("versao", "status", "inserted", "updated", "unchanged")
         )
 
-    def start(self, checkpoint: str, files_per_batch: int = 8, available_now: bool = True):
-        """Start the stream; with ``available_now`` it drains what has landed and stops."""
+    def start(self, checkpoint: str, files_per_batch: int = 8):
+        """Start a stream that takes all that has landed and stops."""
         stream = (
             self.spark.readStream.schema(LISTING_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(self.listing_dir)
         )
-        writer = stream.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process_batch(batch, batch_id)
+        writer = stream.writeStream.foreachBatch(self.process_batch)
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def ingest_landed(
@@ -207,14 +205,17 @@ def ingest_landed(
     store: ServingStore,
     state_dir: str,
     files_per_batch: int = 8,
-    on_batch: Callable[[int], None] | None = None,
+    quiet: dt.timedelta | None = None,
+    now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Drain everything landed so far through the stream, close the open landing, and
-    return each label's outcome."""
+    """Take everything landed so far and return each label's outcome.
+
+    The last landing is closed, too. To keep a store current, call this again and again with
+    ``quiet``: the last landing then stays open until no file has come for that long, so that
+    a release still being copied isn't loaded in part. ``now`` is compared with ``modified_at``
+    and defaults to the machine's local time.
+    """
     ingest = ReleaseIngest(spark, listing_dir, workbook_sheets, sheet_rows, staging, store, state_dir)
-    query = ingest.start(f"{state_dir.rstrip('/')}/checkpoint", files_per_batch)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    ingest.flush()
+    ingest.start(f"{state_dir.rstrip('/')}/checkpoint", files_per_batch).awaitTermination()
+    ingest.flush(None if quiet is None else (now or dt.datetime.now()) - quiet)
     return ingest.results()

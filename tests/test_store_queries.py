@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from termvault.functions.hashing import content_hash
 from termvault.operators import constraints as con
 from termvault.operators import terms as tq
 from termvault.operators.assemble import StagedRelease
@@ -72,6 +73,41 @@ def test_release_diff(terms):
     assert "changed" in tuple(found["22", "001"]) and "added" in tuple(found["22", "002"])
 
 
+def test_change_summary_counts_each_pair_of_releases(terms):
+    assert rows_of(tq.release_change_summary(terms)) == [
+        # from, to, table, added, removed, changed, unchanged
+        ("202501", "202504", "18", 0, 1, 0, 0),
+        ("202501", "202504", "22", 0, 1, 0, 1),
+        ("202504", "202507", "22", 1, 0, 1, 0),
+    ]
+    assert tq.release_change_summary(terms.where("versao = '202501'")).count() == 0
+
+
+def test_extensions_join_their_own_release_and_table(spark, terms):
+    def joined(spec, join, **values):
+        keys = [("202501", "22", "001"), ("202501", "18", "001"), ("202510", "22", "001")]
+        rows = [dict(zip(("versao", "tabela", "codigo"), k)) | values | {"row_hash": "h"} for k in keys]
+        return [r.asDict() for r in join(terms, spark.createDataFrame(rows, spec.schema)).collect()]
+
+    (drug,) = joined(MEDICAMENTO, tq.core_join_medicamento, laboratorio="Lab Um")
+    assert drug == {"versao": "202501", "codigo": "001", "termo": "Consulta", "apresentacao": None,
+                    "laboratorio": "Lab Um"}
+    (device,) = joined(OPME, tq.core_join_opme, modelo="M-1")
+    assert (device["termo"], device["modelo"], device["fabricante"]) == ("Consulta", "M-1", None)
+
+
+def test_audits_of_a_store(spark):
+    store = _staged(spark, [("1", "A"), ("2", None), ("3", "C"), ("3", "C")], ["1", "9"])
+    assert rows_of(con.store_integrity_audit(store), "target", "codigo", "violation") == [
+        ("opme", "9", "foreign_key"), ("termo", "2", "not_null"), ("termo", "3", "primary_key")]
+    right = store.termo.withColumn("row_hash", content_hash(CORE.hashed))
+    mixed = StagedRelease(
+        right.where("codigo = '1'").unionByName(store.termo.where("codigo = '2'")),
+        store.medicamento, store.opme.limit(0),
+    )
+    assert rows_of(tq.stored_hash_mismatch(mixed), "target", "codigo", "row_hash") == [("termo", "2", "h")]
+
+
 def test_history_breaks_at_a_missing_release(terms):
     history = tq.term_version_history(terms)
     runs = counts_by(history, "codigo")

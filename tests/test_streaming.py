@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from termvault.sources.staging import Staging
@@ -53,3 +55,24 @@ def test_stream_handles_each_landing_once_across_restarts(spark, workdir):
     before = ingest.outcomes().count()
     ReleaseIngest(spark, listing, landing.workbook_sheets, landing.sheet_rows, staging, store, state).flush()
     assert ingest.outcomes().count() == before
+
+
+def test_newest_release_loads_once_after_a_quiet_time(spark, workdir):
+    b = LandingBuilder()
+    b.file("202601", "202601/TUSS 18 - a.xlsx", [("Tab 18", core_sheet([["7", "Sala", D, None, None]]))])
+    landing = b.build(spark)
+    _land(spark, landing, f"{workdir}/listing")
+    landed = landing.release_files.first()["modified_at"]
+    store = _empty_store(spark, workdir)
+
+    def outcomes(minutes):
+        found = ingest_landed(
+            spark, f"{workdir}/listing", landing.workbook_sheets, landing.sheet_rows,
+            Staging(spark, f"{workdir}/staging"), store, f"{workdir}/state",
+            quiet=dt.timedelta(minutes=10), now=landed + dt.timedelta(minutes=minutes),
+        )
+        return [tuple(r) for r in found.collect()]
+
+    assert outcomes(9) == []
+    assert outcomes(10) == [("202601", "loaded", 1, 0, 0)]
+    assert outcomes(60) == [("202601", "loaded", 1, 0, 0)]
