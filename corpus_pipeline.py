@@ -14,6 +14,17 @@ from termvault.llm.quality import judge_quality
 from termvault.session import materialize
 
 
+def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that ``verdicts`` keep, by doc_id."""
+    kept = verdicts.where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def unnamed(docs: DataFrame) -> DataFrame:
+    """Documents without doc_id. No verdict can be traced to one, so they stay."""
+    return docs.where("doc_id is null")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the labelled languages; fill in missing language labels."""
     known = identify_languages(docs, docs).where("not rejected")
@@ -23,14 +34,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    kept = judge_quality(docs, labels).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return chosen(docs, judge_quality(docs, labels)).unionByName(unnamed(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and one of repeated rows."""
-    kept = group_near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    kept = chosen(docs, group_near_duplicates(docs))
+    return kept.dropDuplicates(["doc_id"]).unionByName(unnamed(docs))
 
 
 def cut_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termvault.llm.memory import Memory
 
@@ -38,7 +39,7 @@ CACHED_PAIRS = 300_000
 CACHED_PREFIXES = 400_000
 LONGEST_PREFIX = 48
 
-ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+ENCODED_SCHEMA = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
 def byte_letters() -> dict[str, int]:
@@ -291,17 +292,14 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     the digest of no bytes. Repeated rows give repeated results; other columns are ignored.
     """
 
-    def encode(batches):
+    @F.pandas_udf(ENCODED_SCHEMA)
+    def encode(texts: pd.Series) -> pd.DataFrame:
         bpe = encoder(vocabulary)
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                ids = bpe.encode(text or "")
-                decoded = bpe.decode(ids).encode()
-                rows.append((len(ids) // 4, *(hashlib.sha256(x).hexdigest() for x in (ids, decoded))))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            yield out.assign(doc_id=batch["doc_id"].to_numpy())[
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            ]
-
-    return documents.select("doc_id", "text").mapInPandas(encode, ENCODED_SCHEMA)
+        rows = []
+        for text in texts:
+            ids = bpe.encode(text or "")
+            decoded = bpe.decode(ids).encode()
+            rows.append((len(ids) // 4, *(hashlib.sha256(x).hexdigest() for x in (ids, decoded))))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return documents.select("doc_id", encode("text").alias("e")).select("doc_id", "e.*")

@@ -12,7 +12,7 @@ from termvault.llm import shingles
 from termvault.llm.components import connected_components, links_within_groups
 from termvault.session import Scratch, materialize
 
-SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_hash binary, registers binary"
+SKETCH_SCHEMA = "n_shingles bigint, set_hash binary, registers binary"
 # How far below the wanted similarity an estimate may fall and still be checked: four standard
 # errors of 128 registers.
 ESTIMATE_ROOM = 0.13
@@ -21,16 +21,16 @@ ESTIMATE_ROOM = 0.13
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """Shingle count, hash of the whole shingle set and registers of every whole text."""
 
-    def sketch(batches):
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = shingles.shingle_set(text)
-                whole = xxhash.xxh3_128_digest(found.tobytes())
-                rows.append((doc_id, len(found), whole, shingles.registers(found).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_hash", "registers"])
+    @F.pandas_udf(SKETCH_SCHEMA)
+    def sketch(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            found = shingles.shingle_set(text)
+            whole = xxhash.xxh3_128_digest(found.tobytes())
+            rows.append((len(found), whole, shingles.registers(found).tobytes()))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_hash", "registers"])
 
-    return documents.select("doc_id", "text").mapInPandas(sketch, SKETCH_SCHEMA)
+    return documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
 
 
 def band_members(sketches: DataFrame) -> DataFrame:
@@ -97,13 +97,14 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     Returns per row: doc_id, n_shingles, component_id (smallest doc_id reachable over links,
     itself included) and kept (doc_id = component_id). Words are split at ASCII white space, with
     A-Z lower-cased; fewer than five words are one shingle. A text without words, or null, has no
-    shingle and stays alone. Repeated rows give repeated results; other columns are ignored.
+    shingle and stays alone. A row without doc_id is linked with nothing, has no component_id and
+    is kept. Repeated rows give repeated results; other columns are ignored.
     """
     spark = documents.sparkSession
     with Scratch(spark, "near-duplicates") as scratch:
         sketches = scratch.table(sketch_documents(documents))
         classes = scratch.table(
-            sketches.where("n_shingles > 0")
+            sketches.where("n_shingles > 0 and doc_id is not null")
             .groupBy("set_hash")
             .agg(F.min("doc_id").alias("first_id"), F.any_value("registers").alias("registers"))
         )
@@ -114,11 +115,13 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
             F.col("component").alias("group"), "id", F.encode("text", "UTF-8").alias("data")
         )
         components = connected_components(exact_links(members, percent), scratch)
-        component = F.coalesce("component", "first_id", "doc_id")
+        component = F.when(
+            F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")
+        )
         return materialize(
             sketches.select("doc_id", "n_shingles", "set_hash")
             .join(classes.select("set_hash", "first_id"), "set_hash", "left")
             .join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
         )

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from termvault.llm.balance import pack
 from termvault.llm.bpe import WordwiseEncoder
 
-PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-PACKED_SCHEMA = f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint"
+PIECE_SCHEMA = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+PACKED_SCHEMA = f"doc_id bigint, {PIECE_SCHEMA}, sequence_id bigint, offset bigint"
 CACHED_WORDS = 100_000  # fewer than the library could use: later stages share the memory
 WINDOWS_PER_BATCH = 1 << 32  # sequence numbers that each batch of documents has for itself
 
@@ -43,19 +43,23 @@ def tokenize_pieces(
 ) -> DataFrame:
     """Tokenize every whole text, end it with ``end_id`` and cut it into pieces."""
 
-    def cut(batches):
+    @F.pandas_udf(f"array<struct<{PIECE_SCHEMA}>>")
+    def cut(texts: pd.Series) -> pd.Series:
         encode = library_encoder(vocabulary).encode
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode(text or "") + end_id.to_bytes(4, "little")
-                tokens = len(ids) // 4
-                starts = cut_points(tokens, capacity, leftover_piece)
-                for a, b in zip(starts, [*starts[1:], tokens], strict=True):
-                    rows.append((doc_id, a, b - a, zlib.crc32(ids[4 * a : 4 * b]), tokens))
-            yield pd.DataFrame(rows, columns=PIECE_SCHEMA.replace(" bigint", "").split(", "))
-
-    return documents.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
+        found = []
+        for text in texts:
+            ids = encode(text or "") + end_id.to_bytes(4, "little")
+            tokens = len(ids) // 4
+            starts = cut_points(tokens, capacity, leftover_piece)
+            found.append(
+                [
+                    {"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a : 4 * b]), "doc_tokens": tokens}
+                    for a, b in zip(starts, [*starts[1:], tokens], strict=True)
+                ]
+            )
+        return pd.Series(found)
+
+    return documents.select("doc_id", F.inline(cut("text")))
 
 
 def pack_documents(
@@ -77,7 +81,8 @@ def pack_documents(
     Returns per piece: doc_id, start (ids of its document before it), length, ids_crc32 (of the
     ids as little-endian unsigned 32-bit integers), doc_tokens, sequence_id and offset, which is
     gapless from 0 within a sequence. A null text counts as empty and gives the end id alone.
-    Repeated rows are packed once each; an empty table gives no rows.
+    Repeated rows are packed once each, and so are rows without doc_id; an empty table gives no
+    rows.
     """
     batches = documents.count() // batch_documents + 1
 
@@ -92,8 +97,11 @@ def pack_documents(
         return pieces.assign(offset=before).drop(columns="batch")
 
     pieces = tokenize_pieces(documents, vocabulary, end_id, capacity, leftover_piece)
+    # Pieces without doc_id have batches of their own, since pandas turns ids beside nulls to floats.
+    known = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    unknown = F.pmod(F.xxhash64("start", "ids_crc32"), F.lit(batches)) + batches
     return (
-        pieces.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
+        pieces.withColumn("batch", F.when(F.col("doc_id").isNull(), unknown).otherwise(known))
         .groupBy("batch")
         .applyInPandas(deal, PACKED_SCHEMA)
     )

@@ -75,7 +75,8 @@ def chunk_documents(documents: DataFrame) -> DataFrame:
                 doc_id = np.repeat(part["doc_id"].to_numpy(), [len(c[0]) for c in chunked])
                 yield pd.DataFrame({"doc_id": doc_id, **found})
 
-    return documents.select("doc_id", "text").mapInPandas(chunk, CHUNK_SCHEMA)
+    named = documents.where("doc_id is not null")
+    return named.select("doc_id", "text").mapInPandas(chunk, CHUNK_SCHEMA)
 
 
 def find_shared_passages(documents: DataFrame, least_words: int = 25) -> DataFrame:
@@ -89,8 +90,8 @@ def find_shared_passages(documents: DataFrame, least_words: int = 25) -> DataFra
     Returns per passage and document: doc_id, start and length in bytes of UTF-8, n_words,
     first_doc_id (the smallest document with its first chunk) and copied_bytes (bytes that a
     document with a smaller doc_id has, too; 0 in the first one), copies being their places as
-    an array of (at, size). Null and empty texts have no passage; repeated rows of a document
-    don't count as others. An empty table gives no rows.
+    an array of (at, size). Null and empty texts have no passage, nor have rows without doc_id;
+    repeated rows of a document don't count as others. An empty table gives no rows.
     """
     chunks = materialize(chunk_documents(documents))
     shared = (

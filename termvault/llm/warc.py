@@ -68,7 +68,8 @@ def warc_records(pages: DataFrame, date: str) -> DataFrame:
         return F.concat(F.lit(f"{name}: "), value, F.lit(END))
 
     def page(name: str) -> Column:
-        return F.concat(F.lit(f"<{PAGE_URI}"), F.col(name).cast("string"), F.lit(">"))
+        known = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        return F.concat(F.lit(f"<{PAGE_URI}"), known, F.lit(">"))
 
     revisit = F.col("refers_to").isNotNull()
     size = F.octet_length("payload").cast("string")
@@ -160,8 +161,9 @@ def normalize_archives(spark: SparkSession, source: str, target: str) -> DataFra
 def read_archives(index: DataFrame) -> DataFrame:
     """Read the records that an offset index names, each by itself, and check their digests."""
 
-    def page_of(uri: str) -> int:
-        return int(uri.strip("<>").removeprefix(PAGE_URI))
+    def page_of(uri: str) -> int | None:
+        page = uri.strip("<>").removeprefix(PAGE_URI)
+        return int(page) if page else None
 
     def read(batches):
         for batch in batches:
@@ -171,8 +173,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                 with system.open_input_file(name) as file:
                     for offset, length in zip(records["offset"], records["length"], strict=True):
                         rows.append(parse(file.read_at(length, offset)))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in READ_SCHEMA.split(", ")]).astype(
-                {"refers_to": "Int64"}
+            names = [c.split()[0] for c in READ_SCHEMA.split(", ")]
+            yield pd.DataFrame(rows, columns=names, dtype=object).astype(
+                {"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"}
             )
 
     def parse(member: bytes) -> tuple:
@@ -202,7 +205,8 @@ def archive_pages(
 
     Returns per page: page_id, payload_bytes, payload_digest (SHA-1 in base 32), record_type and
     refers_to (null for responses). Null html counts as empty; a null url as about:blank.
-    Repeated rows give repeated records; an empty table gives no rows.
+    A page without page_id is stored in full. Repeated rows give repeated records; an empty table
+    gives no rows.
     """
     spark = pages.sparkSession
     folder = scratch_folder(spark, "archives")
