@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termvault.llm.balance import pack
-from termvault.llm.bpe import WordwiseEncoder
+from termvault.llm.bpe import PIECES, WordwiseEncoder, byte_letters
 
 PIECE_SCHEMA = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 PACKED_SCHEMA = f"doc_id bigint, {PIECE_SCHEMA}, sequence_id bigint, offset bigint"
@@ -27,9 +27,19 @@ def library_encoder(vocabulary: str) -> WordwiseEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return WordwiseEncoder(
-        lambda word: tokenizer.encode(word, add_special_tokens=False).ids, special, CACHED_WORDS
-    )
+    model = tokenizer.model
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def encode_word(word: str) -> list[int]:
+        # The model takes single pieces, without the library's slower steps before it.
+        alone = word[1:].isalpha() and (word[0] == " " or word[0].isalpha())
+        return [
+            token.id
+            for piece in ([word] if alone else PIECES.findall(word))
+            for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))
+        ]
+
+    return WordwiseEncoder(encode_word, special, CACHED_WORDS)
 
 
 def cut_points(tokens: int, capacity: int, leftover_piece: int) -> list[int]:
