@@ -116,15 +116,24 @@ def binomial_tail(hits: Column, trials: Column, chance: float) -> Column:
 
 
 def safe_cutoffs(
-    statistics: DataFrame, labels: DataFrame, false_rejections: float, error: float
+    statistics: DataFrame,
+    labels: DataFrame,
+    false_rejections: float,
+    with_few_labels: float,
+    error: float,
 ) -> DataFrame:
     """The lowest provably safe cutoff of each rule in each language.
 
     Of the good documents in ``labels`` (quality 1), a cutoff would reject some. It is safe if
     so few would be that unlikely with a true rate of ``false_rejections`` or more: the exact
-    binomial probability is at most ``error``, shared out over all cutoffs, rules and languages
-    tried. Returns lang (null where documents have none), rule, cutoff; no row where nothing is
-    proven, as with few labels.
+    binomial probability is at most ``error``, shared out over the rules and languages tried.
+    A lower cutoff rejects all that a higher one does, so the cutoffs of a rule are tested from
+    the highest down to the first failure, which needs no further share for each of them.
+    Where labels are too few to prove that rate, a cutoff that rejects none of the good ones is
+    safe if they prove the rate ``with_few_labels``.
+
+    Returns lang (null where documents have none), rule, cutoff; no row where nothing is proven,
+    as with few labels.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     rules = F.explode(
@@ -134,7 +143,7 @@ def safe_cutoffs(
     # The counts above all cutoffs come from one small histogram per language and rule.
     passed = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: c < F.col("r.share")))
     histogram = materialize(held.groupBy("lang", "r.rule", passed.alias("passed")).count())
-    tests = len(RULES) * len(CUTOFFS) * max(1, histogram.select("lang").distinct().count())
+    tests = len(RULES) * max(1, histogram.select("lang").distinct().count())
     tried = (
         histogram.groupBy("lang", "rule")
         .agg(F.sum("count").alias("n"), F.collect_list(F.struct("passed", "count")).alias("steps"))
@@ -145,8 +154,10 @@ def safe_cutoffs(
         F.lit(0).cast("long"),
         lambda total, s: total + s["count"],
     )
+    proven = binomial_tail(above, F.col("n"), false_rejections) <= error / tests
+    spotless = (above == 0) & (F.pow(F.lit(1 - with_few_labels), F.col("n")) <= error / tests)
     return (
-        tried.where(binomial_tail(above, F.col("n"), false_rejections) <= error / tests)
+        tried.where(proven | spotless)
         .groupBy("lang", "rule")
         .agg(F.min("cutoff").alias("cutoff"))
     )
@@ -156,6 +167,7 @@ def judge_quality(
     documents: DataFrame,
     labels: DataFrame,
     false_rejections: float = 0.005,
+    with_few_labels: float = 0.02,
     error: float = 0.05,
 ) -> DataFrame:
     """Judge every document by fixed base rules and by cutoffs learned from labels.
@@ -164,13 +176,15 @@ def judge_quality(
     (fewer than 10 words, or over a fifth of them in repeated five-word windows), rejected_by
     (names of the learned rules that the document breaks) and kept. With probability
     1 - ``error``, no learned rule rejects more than ``false_rejections`` of the good documents
-    of any language. Without enough labels only the base rules decide.
+    of a language, or ``with_few_labels`` where labels can't prove less. With four languages the
+    defaults take 1,151 and 286 good labels in each; in a language with fewer only the base rules
+    decide.
 
     A null text counts as empty, so it fails. Repeated rows are judged alike; columns besides
     doc_id, text and lang are ignored.
     """
     statistics = materialize(text_statistics(documents))
-    cutoffs = safe_cutoffs(statistics, labels, false_rejections, error)
+    cutoffs = safe_cutoffs(statistics, labels, false_rejections, with_few_labels, error)
     # One row per language.
     by_language = cutoffs.groupBy("lang").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
