@@ -39,7 +39,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and one of repeated rows."""
-    kept = chosen(docs, group_near_duplicates(docs))
+    kept = chosen(docs, group_near_duplicates(docs, percent=80))
     return kept.dropDuplicates(["doc_id"]).unionByName(unnamed(docs))
 
 

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from termvault.llm.near_duplicates import group_near_duplicates
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -48,6 +49,16 @@ def test_each_stage_decides_what_the_next_one_sees(spark, workdir):
     assert {r["doc_id"] for r in packed.collect()} == set(passages)
 
 
+def test_copies_four_fifths_alike_are_near_duplicates(spark):
+    words = prose(80, 204)  # 200 shingles, of which the second text lacks 20 and has 20 others
+    changed = [f"new{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]
+    rows = [(i, " ".join(t), "en", "made up", None) for i, t in enumerate([words, changed])]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    assert group_near_duplicates(docs).where("kept").count() == 2
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert [r["doc_id"] for r in kept.collect()] == [0]
+
+
 def test_an_empty_table_gives_no_sequences(spark, workdir):
     write_tables(spark, workdir, [])
     assert corpus_pipeline.run(spark, workdir).count() == 0
