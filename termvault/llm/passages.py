@@ -1,132 +1,133 @@
-"""Passages that documents share, found by content-defined chunks."""
+"""Passages that documents share, found by windows of words around content-defined seeds."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termvault.llm.shingles import span_hashes
 from termvault.session import materialize
 
-WINDOW_STEPS = 4  # doublings: a cut depends on 16 bytes
-SMALLEST, LARGEST = 16, 256  # bytes of a chunk
-CUT_BITS = 5  # one in 32 places can be a cut
-TEXTS_AT_ONCE = 500  # whose chunks are held in memory
-CHUNK_SCHEMA = "doc_id bigint, at int, size int, words int, digest bigint"
+SEED_WORDS = 10
+TEXTS_AT_ONCE = 500  # whose windows are held in memory
+WINDOW_SCHEMA = "doc_id bigint, word int, at int, size int, digest bigint"
 
-# Random numbers for the gear hash, one for each byte value.
-GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 16, 256, np.uint16)
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = np.minimum(values[:-step], values[step:])
+        size += step
+    return values
 
-def cut_places(text: np.ndarray) -> np.ndarray:
-    """Ends of content-defined chunks of a byte array.
 
-    A gear hash rolls over the bytes: each step shifts it and adds the byte's number, so it
-    forgets all but the last 16 bytes and the same passage is cut alike wherever it stands.
-    Shifted sums of doubling length give the hash at every place at once.
+def word_windows(text: str | None, words: int) -> tuple[np.ndarray, ...]:
+    """Start, size in bytes, digest and seed of every window of so many words.
+
+    A window's seed is the smallest hash of the ten-word stretches in it, so equal windows have
+    equal seeds wherever they stand, and neighbouring windows mostly share one.
     """
-    rolling = GEAR[text]
-    for step in range(WINDOW_STEPS):
-        n = 1 << step
-        shifted = np.zeros_like(rolling)
-        shifted[n:] = rolling[:-n] << np.uint16(n)
-        rolling = rolling + shifted
-    cuts, last = [], 0
-    for place in (np.flatnonzero(rolling >> np.uint16(16 - CUT_BITS) == 0) + 1).tolist():
-        if place - last >= SMALLEST:
-            while place - last > LARGEST:
-                last += LARGEST
-                cuts.append(last)
-            if place > last:
-                cuts.append(place)
-                last = place
-    while len(text) > last:
-        last = min(len(text), last + LARGEST)
-        cuts.append(last)
-    return np.array(cuts, np.int64)
-
-
-def chunk_documents(documents: DataFrame) -> DataFrame:
-    """Chunks of every whole text: place and size in bytes, words begun, 64-bit digest."""
-
-    def chunk_text(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        codes = np.frombuffer(raw, np.uint8)
-        ends = cut_places(codes)
-        starts = np.concatenate([[0], ends[:-1]])
-        space = codes <= 32
-        begun = np.cumsum(~space & np.concatenate([[True], space[:-1]]))
-        digests = [
-            xxhash.xxh3_64_intdigest(raw[a:b])
-            for a, b in zip(starts.tolist(), ends.tolist(), strict=True)
-        ]
-        words = np.diff(begun[ends - 1], prepend=0)
-        return starts, ends - starts, words, np.array(digests, np.uint64).astype(np.int64)
-
-    def chunk(batches):
+    line = np.frombuffer((text or "").encode(), np.uint8)
+    edges = np.flatnonzero(np.diff(line > 32, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    if len(starts) < words:
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    hashes = span_hashes(line)
+    short = min(SEED_WORDS, words)
+    stretches = hashes(starts[: len(starts) - short + 1], ends[short - 1 :])
+    seeds = sliding_minimum(stretches, words - short + 1)
+    starts, ends = starts[: len(seeds)], ends[words - 1 :]
+    return starts, ends - starts, hashes(starts, ends).view(np.int64), seeds.view(np.int64)
+
+
+def held_by_several(rows: DataFrame, key: str) -> DataFrame:
+    """Keys that stand in two or more documents, with the smallest of these."""
+    return (
+        rows.groupBy(key)
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+        .where("first_doc_id < last_doc_id")
+        .drop("last_doc_id")
+    )
+
+
+def likely_windows(documents: DataFrame, words: int) -> DataFrame:
+    """The windows of every whole text whose seeds stand in other documents, too."""
+
+    @F.pandas_udf("array<bigint>")
+    def seeds(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(word_windows(text, words)[3]) for text in texts])
+
+    def windows(batches):
         for batch in batches:
-            batch = batch[batch["text"].fillna("") != ""]
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[start : start + TEXTS_AT_ONCE]
-                chunked = [chunk_text(text.encode()) for text in part["text"]]
-                columns = map(np.concatenate, zip(*chunked, strict=True))
-                found = dict(zip(("at", "size", "words", "digest"), columns, strict=True))
-                doc_id = np.repeat(part["doc_id"].to_numpy(), [len(c[0]) for c in chunked])
-                yield pd.DataFrame({"doc_id": doc_id, **found})
-
-    named = documents.where("doc_id is not null")
-    return named.select("doc_id", "text").mapInPandas(chunk, CHUNK_SCHEMA)
+                found = []
+                for text, wanted in zip(part["text"], part["seeds"], strict=True):
+                    at, size, digest, seed = word_windows(text, words)
+                    word = np.flatnonzero(np.isin(seed, wanted))
+                    found.append((word, at[word], size[word], digest[word]))
+                columns = map(np.concatenate, zip(*found, strict=True))
+                doc_id = np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found])
+                names = ("word", "at", "size", "digest")
+                yield pd.DataFrame({"doc_id": doc_id, **dict(zip(names, columns, strict=True))})
+
+    named = documents.where("doc_id is not null").select("doc_id", "text")
+    seeded = materialize(named.select("doc_id", F.explode(seeds("text")).alias("seed")))
+    wanted = (
+        seeded.join(held_by_several(seeded, "seed").select("seed"), "seed")
+        .groupBy("doc_id")
+        .agg(F.collect_set("seed").alias("seeds"))
+    )
+    return named.join(wanted, "doc_id").mapInPandas(windows, WINDOW_SCHEMA)
 
 
-def find_shared_passages(documents: DataFrame, least_words: int = 25) -> DataFrame:
-    """Find the passages that stand in two or more documents.
+def find_shared_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
+    """Find the passages of ``least_words`` words or more that stand in two or more documents.
 
-    Texts are cut into chunks by their content, and chunks with equal digests in different
-    documents are shared. Neighbouring shared chunks form a passage, which counts from
-    ``least_words`` words on. Chunks at the edges of a repeated passage also hold other text, so
-    a passage is found without up to a few dozen words; 25 finds passages of over 50 words.
+    Every window of so many words that another document has byte for byte is shared, and
+    overlapping shared windows form a passage. Only windows whose seeds occur in several
+    documents are compared, which equal windows always do, so none is missed.
 
     Returns per passage and document: doc_id, start and length in bytes of UTF-8, n_words,
-    first_doc_id (the smallest document with its first chunk) and copied_bytes (bytes that a
+    first_doc_id (the smallest document with its first window) and copied_bytes (bytes that a
     document with a smaller doc_id has, too; 0 in the first one), copies being their places as
     an array of (at, size). Null and empty texts have no passage, nor have rows without doc_id;
     repeated rows of a document don't count as others. An empty table gives no rows.
     """
-    chunks = materialize(chunk_documents(documents))
-    shared = (
-        chunks.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        .where("first_doc_id < last_doc_id")
-        .drop("last_doc_id")
-    )
-    held = chunks.join(shared, "digest").drop("digest").distinct()
-    order = Window.partitionBy("doc_id").orderBy("at")
-    gap = F.coalesce(F.lag(F.col("at") + F.col("size")).over(order) != F.col("at"), F.lit(True))
-    copied = F.when(
-        F.col("first_doc_id") < F.col("doc_id"), F.struct("at", "size")
-    )
+    windows = materialize(likely_windows(documents, least_words))
+    held = windows.join(held_by_several(windows, "digest"), "digest").drop("digest").distinct()
+    order = Window.partitionBy("doc_id").orderBy("word")
+    gap = F.coalesce(F.col("word") - F.lag("word").over(order) >= least_words, F.lit(True))
+    end = F.col("at") + F.col("size")
+    is_copy = F.col("first_doc_id") < F.col("doc_id")
+    # Of each copied window, only what the copied ones before it don't cover.
+    before = F.max(F.when(is_copy, end)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.greatest("at", before)
     return (
         held.withColumn("begins", gap.cast("int"))
+        .withColumn("copied", F.when(is_copy, F.struct(fresh.alias("at"), (end - fresh).alias("size"))))
         .withColumn("passage", F.sum("begins").over(order))
         .groupBy("doc_id", "passage")
         .agg(
             F.min("at").alias("start"),
-            F.sum("size").alias("length"),
-            F.sum("words").alias("n_words"),
+            (F.max(end) - F.min("at")).cast("long").alias("length"),
+            (F.max("word") - F.min("word") + least_words).cast("long").alias("n_words"),
             F.min_by("first_doc_id", "at").alias("first_doc_id"),
-            F.sum(F.when(copied.isNotNull(), F.col("size")).otherwise(0)).alias("copied_bytes"),
-            F.array_sort(F.collect_list(copied)).alias("copies"),
+            F.coalesce(F.sum("copied.size"), F.lit(0)).alias("copied_bytes"),
+            F.array_sort(F.collect_list("copied")).alias("copies"),
         )
-        .where(F.col("n_words") >= least_words)
         .drop("passage")
     )
 
 
-def remove_copied_passages(documents: DataFrame, least_words: int = 25) -> DataFrame:
+def remove_copied_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     """Take shared passages out of every document but the first that holds them.
 
-    Only whole words are removed. All columns stay; n_chars, if there, is counted anew for
+    The white space after a passage goes with it. All columns stay; n_chars, if there, is counted anew for
     changed texts. Documents without copied passages keep their text as it is; one that holds
     nothing else keeps its row with an empty text. Repeated rows are changed alike.
     """
@@ -157,21 +158,13 @@ def remove_copied_passages(documents: DataFrame, least_words: int = 25) -> DataF
 
 
 def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
-    """A text without some spans of its UTF-8 bytes, shrunk to whole words."""
+    """A text without some spans of its UTF-8 bytes, in order, and the white space after them."""
     raw = text.encode()
-    merged: list[list[int]] = []
-    for at, size in spans:
-        if merged and merged[-1][1] == at:
-            merged[-1][1] = at + size
-        else:
-            merged.append([at, at + size])
     kept, last = [], 0
-    for start, end in merged:
-        while 0 < start < end and raw[start - 1] > 32:
-            start += 1
-        while start < end < len(raw) and raw[end - 1] > 32:
-            end -= 1
-        if start < end:
-            kept.append(raw[last:start])
-            last = end
-    return b"".join([*kept, raw[last:]]).decode()
+    for at, size in spans:
+        kept.append(raw[last:at])
+        last = max(last, at + size)
+        while last < len(raw) and raw[last] <= 32:
+            last += 1
+    left = b"".join([*kept, raw[last:]])
+    return left.decode() if left.strip() else ""

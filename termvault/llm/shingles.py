@@ -33,6 +33,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def span_hashes(line: np.ndarray):
+    """A function that hashes the spans of a byte array from their starts and ends."""
+    power, inverse = _power(len(line) + 1)
+    sums = np.concatenate(
+        [np.zeros(1, np.uint64), np.cumsum((line + np.uint64(1)) * power[:-1], dtype=np.uint64)]
+    )
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct five-word shingles.
 
@@ -49,11 +58,7 @@ def shingle_set(text: str | None) -> np.ndarray:
         starts, ends = starts[: len(words) - WORDS + 1], ends[WORDS - 1 :]
     else:
         starts, ends = starts[:1], ends[-1:]
-    power, inverse = _power(len(line) + 1)
-    sums = np.concatenate(
-        [np.zeros(1, np.uint64), np.cumsum((line + np.uint64(1)) * power[:-1], dtype=np.uint64)]
-    )
-    return np.unique(mix((sums[ends] - sums[starts]) * inverse[starts]))
+    return np.unique(span_hashes(line)(starts, ends))
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
