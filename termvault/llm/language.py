@@ -14,6 +14,7 @@ ORDER = 5  # characters of the longest n-gram
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 UNDETERMINED = "und"
 LANGUAGE_SCHEMA = "lang_pred string, score double, cross_entropy double, rejected boolean"
+FALSE_REJECTIONS = 0.02  # highest share of labelled texts beyond the limit of their language
 SLICE_CHARS = 250_000  # characters scored at once, which take about 150 bytes each
 
 
@@ -143,7 +144,11 @@ class CharacterModels:
         return -np.add.reduceat(scores, starts, axis=0, dtype=np.float64) / lengths[:, None]
 
     def calibrate(self, texts: dict[str, list[str]]) -> None:
-        """Learn from other labelled texts how high a language's own cross-entropies get."""
+        """Learn from other labelled texts how high a language's own cross-entropies get.
+
+        The limit is twice the distance that all but ``FALSE_REJECTIONS`` of them keep, so a few
+        wrong labels or garbled texts don't move it.
+        """
         self.typical = np.zeros(len(self.languages))
         self.slack = np.full(len(self.languages), np.inf)
         for k, language in enumerate(self.languages):
@@ -152,7 +157,8 @@ class CharacterModels:
                 bits = self.cross_entropies(own)[:, k]
                 self.typical[k] = np.median(bits)
                 above = (bits - self.typical[k]) / spread(np.array([len(c) for c in own]))
-                self.slack[k] = 2 * max(above.max(), 1.0)
+                usual = np.quantile(above, 1 - FALSE_REJECTIONS, method="inverted_cdf")
+                self.slack[k] = 2 * max(usual, 1.0)
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """Language, confidence, cross-entropy and rejection of each text."""
@@ -221,8 +227,9 @@ def identify_languages(
     One character model per value of ``labelled.lang`` is fitted on about ``per_language``
     texts of at most ``longest`` characters, which bounds both the sample and the models that
     every task receives. A text gets the language with the lowest cross-entropy per character
-    over its whole length. It is rejected if that lies further above the language's usual
-    value than any held-back labelled text, with room for its length; short texts vary more.
+    over its whole length. It is rejected if that lies twice as far above the language's usual
+    value as 98 % of held-back labelled texts stay, with room for its length; short texts vary
+    more. So at most about 2 % of a language's own texts are rejected.
 
     A text that is null or has no letter gets ``und``, score 0 and is rejected, and so does
     every text if nothing is labelled. Columns of ``documents`` named like the new ones are
