@@ -13,9 +13,13 @@ from termvault.llm.components import connected_components, links_within_groups
 from termvault.session import Scratch, materialize
 
 SKETCH_SCHEMA = "n_shingles bigint, set_hash binary, registers binary"
-# How far below the wanted similarity an estimate may fall and still be checked: four standard
-# errors of 128 registers.
-ESTIMATE_ROOM = 0.13
+STANDARD_ERRORS = 6  # that an estimate may fall below the wanted similarity and still be checked
+
+
+def least_estimate(percent: int) -> float:
+    """The lowest estimate with which a pair may still reach the wanted similarity."""
+    share = percent / 100
+    return share - STANDARD_ERRORS * (share * (1 - share) / shingles.REGISTERS) ** 0.5
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def band_members(sketches: DataFrame) -> DataFrame:
 
 def likely_links(members: DataFrame, percent: int) -> DataFrame:
     """Links between members of a group whose registers suggest enough similarity."""
-    least = percent / 100 - ESTIMATE_ROOM
+    least = least_estimate(percent)
 
     def prepare(data: list[bytes]) -> np.ndarray:
         return np.frombuffer(b"".join(data), np.uint16).reshape(len(data), -1)
@@ -74,7 +78,7 @@ class ShingleSets:
 
 def exact_links(members: DataFrame, percent: int) -> DataFrame:
     """Links between members of a group whose full shingle sets overlap enough."""
-    least = percent / 100 - ESTIMATE_ROOM
+    least = least_estimate(percent)
 
     def related(data: ShingleSets, i: int, others: np.ndarray) -> np.ndarray:
         likely = shingles.estimates(data.registers[i], data.registers[others]) >= least

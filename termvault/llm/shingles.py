@@ -6,7 +6,7 @@ import numpy as np
 
 WORDS = 5  # words of a shingle
 REGISTERS = 128
-BAND_ROWS = 5
+BAND_ROWS = 4
 BANDS = REGISTERS // BAND_ROWS
 MANTISSA_BITS = 10
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
