@@ -52,7 +52,9 @@ FAMILIES = {
     "cc-by-nc": ("creative commons attribution noncommercial|cc by nc", "cc|noncommercial", "2 0|3 0|4 0"),
     "cc-by-nd": ("creative commons attribution noderivatives|cc by nd", "cc|noderivatives", "2 0|3 0|4 0"),
     "bsd": ("bsd license|bsd", "bsd", "2 clause|3 clause|4 clause"),
-    "boost": ("boost software license|bsl", "boost", "1 0"),
+    "boost": ("boost software license|bsl", "boost|bsl", "1 0"),
+    "cddl": ("common development and distribution license|cddl", "cddl|distribution", "1 0|1 1"),
+    "psf": ("python software foundation license|psf license", "python|psf", "2|2 0"),
     "ofl": ("sil open font license|ofl", "ofl|sil", "1 0|1 1"),
 }
 
@@ -72,6 +74,7 @@ SENTENCES = [
     ("public-domain", "domain", r"(?:dedicated to|released into|in) the public domain"),
     ("zlib", "zlib", r"zlib(?: libpng)? license"),
     ("wtfpl", "wtfpl", r"wtfpl"),
+    ("ms-pl", "microsoft|ms", r"microsoft public license|ms pl"),
     ("proprietary", "rights", r"all rights reserved"),
     ("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d"),
 ]
