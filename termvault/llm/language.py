@@ -16,6 +16,7 @@ UNDETERMINED = "und"
 LANGUAGE_SCHEMA = "lang_pred string, score double, cross_entropy double, rejected boolean"
 FALSE_REJECTIONS = 0.02  # highest share of labelled texts beyond the limit of their language
 SLICE_CHARS = 250_000  # characters scored at once, which take about 150 bytes each
+FRACTION = 1 << 16  # scores are added up in whole fractions of a bit, in any order alike
 
 
 @functools.cache
@@ -31,6 +32,16 @@ def characters(text: str | None) -> np.ndarray:
     return codes[letter | np.concatenate([[True], letter[:-1]])]
 
 
+def joined(texts: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array, and where each one starts in it.
+
+    Before each text stand ``order`` zeros, so that no n-gram reaches into the text before.
+    """
+    gap = np.zeros(order, "<u4")
+    lengths = np.array([len(t) for t in texts])
+    return np.concatenate([x for t in texts for x in (gap, t)]), np.cumsum(lengths + order) - lengths
+
+
 def ngram_hashes(codes: np.ndarray, order: int) -> list[np.ndarray]:
     """Hashes of the n-grams ending at each character, for n from 0 to ``order``.
 
@@ -80,14 +91,17 @@ class CharacterModels:
         languages = sorted(texts)
         seen = []  # by language, by n: hashes, contexts and shorter forms of its n-grams
         for language in languages:
-            codes = np.concatenate([characters(t) for t in texts[language]])
+            codes, starts = joined([characters(t) for t in texts[language]], order)
             hashes = ngram_hashes(codes, order)
+            counted = codes > 0
+            counted[starts - 1] = True  # the gap itself is the context of a text's first letter
+            counted = np.flatnonzero(counted)
             grams = []
             for n in range(1, order + 1):
                 keys, first, count = np.unique(
-                    hashes[n][order:], return_index=True, return_counts=True
+                    hashes[n][counted], return_index=True, return_counts=True
                 )
-                first += order
+                first = counted[first]
                 grams.append((keys, hashes[n - 1][first - 1], hashes[n - 1][first], count))
             seen.append(grams)
         keys = [np.zeros(1, np.uint64)]
@@ -128,10 +142,12 @@ class CharacterModels:
         """Mean bits per character of each text (as ``characters``) in every language."""
         order = len(self.keys) - 1
         lengths = np.array([len(t) for t in texts])
-        hashes = ngram_hashes(np.concatenate(texts), order)
+        codes, starts = joined(texts, order)
+        hashes = ngram_hashes(codes, order)
         scores = np.empty((len(hashes[0]), len(self.languages)), np.float32)
-        todo = np.arange(len(scores))
-        extra = np.zeros((len(scores), len(self.languages)), np.float32)
+        scores[codes == 0] = 0
+        todo = np.flatnonzero(codes)
+        extra = np.zeros((len(todo), len(self.languages)), np.float32)
         for n in range(order, 0, -1):
             at, found = _find(self.keys[n], hashes[n][todo])
             scores[todo[found]] = self.log2p[n][at[found]] + extra[found]
@@ -140,8 +156,8 @@ class CharacterModels:
                 at, found = _find(self.keys[n - 1], hashes[n - 1][todo - 1])
                 extra[found] += self.backoff[n - 1][at[found]]
         scores[todo] = self.log2p[0][0] + extra
-        starts = np.cumsum(lengths) - lengths
-        return -np.add.reduceat(scores, starts, axis=0, dtype=np.float64) / lengths[:, None]
+        bits = np.add.reduceat(np.rint(scores * -FRACTION).astype(np.int64), starts)
+        return bits / FRACTION / lengths[:, None]
 
     def calibrate(self, texts: dict[str, list[str]]) -> None:
         """Learn from other labelled texts how high a language's own cross-entropies get.
@@ -194,10 +210,13 @@ def labelled_texts(
 ) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
     """About ``per_language`` different texts of each label, dealt 3 to 1 into two samples.
 
-    Texts are chosen by their hash, whatever their place in the table.
+    Texts are chosen by their hash, whatever their place in the table. Of a text with more than
+    ``longest`` characters, as many are taken from a place that its hash chooses, too.
     """
-    labelled = documents.where(
-        F.col("lang").isNotNull() & (F.length("text") > 0) & (F.length("text") <= longest)
+    room = F.greatest(F.length("text") - longest, F.lit(0)) + 1
+    labelled = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        "lang",
+        F.substring("text", F.pmod(F.xxhash64("text"), room).cast("int") + 1, F.lit(longest)).alias("text"),
     )
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
@@ -225,13 +244,14 @@ def identify_languages(
     """Add lang_pred, score, cross_entropy and rejected to ``documents``.
 
     One character model per value of ``labelled.lang`` is fitted on about ``per_language``
-    texts of at most ``longest`` characters, which bounds both the sample and the models that
+    texts, each by at most ``longest`` of its characters, which bounds both the sample and the models that
     every task receives. A text gets the language with the lowest cross-entropy per character
     over its whole length. It is rejected if that lies twice as far above the language's usual
     value as 98 % of held-back labelled texts stay, with room for its length; short texts vary
     more. So at most about 2 % of a language's own texts are rejected.
 
-    A text that is null or has no letter gets ``und``, score 0 and is rejected, and so does
+    A text's result depends on nothing but the text and the models, so repeated rows get equal
+    results, and an empty table gives no rows. A text that is null or has no letter gets ``und``, score 0 and is rejected, and so does
     every text if nothing is labelled. Columns of ``documents`` named like the new ones are
     replaced. Predictions use the text alone.
     """
