@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termvault.llm import bpe, packing, unigram
+from termvault.llm import alignment, bpe, packing, unigram
+from termvault.llm.alignment import align_tokenizers
 from termvault.llm.fingerprints import fingerprint_edits
 from termvault.llm.language import identify_languages
 from termvault.llm.licenses import scan_licenses
 from termvault.llm.near_duplicates import group_near_duplicates
 from termvault.llm.passages import find_shared_passages
+from termvault.llm.phrases import mine_collocations
 from termvault.llm.quality import judge_quality
+from termvault.llm.urls import filter_urls
 from termvault.llm.warc import archive_pages
 
 
@@ -74,3 +77,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 2,048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), bpe.default_vocabulary())
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of each web page is allowed."""
+    return filter_urls(table(spark, folder, "pages"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_collocations(table(spark, folder, "documents"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links of their tokens are."""
+    return align_tokenizers(table(spark, folder, "documents"), *alignment.default_files())
