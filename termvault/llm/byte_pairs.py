@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import functools
 import json
+import re
+from collections.abc import Callable
 
 import numpy as np
 import tiktoken
 
-from termvault.llm.bpe import byte_letters
+from termvault.llm.bpe import WHITE, byte_letters
 
 PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+LONG_GAP = re.compile(f"[{WHITE}]{{10000,}}")
 
 
 class FastEncoder:
@@ -36,11 +39,30 @@ class FastEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; the strings of special tokens in it stand for these tokens."""
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        return self._encode(text, lambda part: self.encoding.encode_to_numpy(part, allowed_special="all"))
 
     def encode_plain(self, text: str) -> np.ndarray:
         """The ids of a text in which the strings of special tokens are text like any other."""
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        return self._encode(text, lambda part: self.encoding.encode_to_numpy(part, disallowed_special=()))
+
+    def _encode(self, text: str, encode: Callable[[str], np.ndarray]) -> np.ndarray:
+        try:
+            return encode(text).astype("<u4", copy=False)
+        except ValueError:  # white space too long for the pattern of pieces
+            parts, start = [], 0
+            for gap in LONG_GAP.finditer(text):
+                # It is one piece, except for a last character before more text.
+                end = gap.end() - (gap.end() < len(text))
+                piece = self._whole.encode_to_numpy(text[gap.start() : end], disallowed_special=())
+                parts += [encode(text[start : gap.start()]), piece]
+                start = end
+            return np.concatenate([*parts, encode(text[start:])]).astype("<u4")
+
+    @functools.cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        """The same vocabulary for texts that are one piece."""
+        ranks = {token: i for i, token in self.tokens.items()}
+        return tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
 
 @functools.cache

@@ -2,46 +2,21 @@
 
 from __future__ import annotations
 
-import functools
 import zlib
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from termvault.llm.balance import pack
-from termvault.llm.bpe import PIECES, WordwiseEncoder, byte_letters
+from termvault.llm.byte_pairs import fast_encoder
 
 PIECE_SCHEMA = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 PACKED_SCHEMA = f"doc_id bigint, {PIECE_SCHEMA}, sequence_id bigint, offset bigint"
-CACHED_WORDS = 100_000  # fewer than the library could use: later stages share the memory
 WINDOWS_PER_BATCH = 1 << 32  # sequence numbers that each batch of documents has for itself
 
 
-@functools.cache
-def library_encoder(vocabulary: str) -> WordwiseEncoder:
-    """The tokenizers library's encoder of a file, made once in each Python process."""
-    tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    model = tokenizer.model
-    letters = {byte: letter for letter, byte in byte_letters().items()}
-
-    def encode_word(word: str) -> list[int]:
-        # The model takes single pieces, without the library's slower steps before it.
-        alone = word[1:].isalpha() and (word[0] == " " or word[0].isalpha())
-        return [
-            token.id
-            for piece in ([word] if alone else PIECES.findall(word))
-            for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))
-        ]
-
-    return WordwiseEncoder(encode_word, special, CACHED_WORDS)
-
-
 def cut_points(tokens: int, capacity: int, leftover_piece: int) -> list[int]:
     """Where a document's pieces start: whole sequences first, then smaller pieces."""
     whole = tokens - tokens % capacity
@@ -55,10 +30,10 @@ def tokenize_pieces(
 
     @F.pandas_udf(f"array<struct<{PIECE_SCHEMA}>>")
     def cut(texts: pd.Series) -> pd.Series:
-        encode = library_encoder(vocabulary).encode
+        encode = fast_encoder(vocabulary).encode
         found = []
         for text in texts:
-            ids = encode(text or "") + end_id.to_bytes(4, "little")
+            ids = encode(text or "").tobytes() + end_id.to_bytes(4, "little")
             tokens = len(ids) // 4
             starts = cut_points(tokens, capacity, leftover_piece)
             found.append(
