@@ -1,8 +1,8 @@
 """Phrases of two to five words that stand together more often than their parts suggest.
 
-Phrases are counted as in suffix trees that are built part by part. A first pass finds out which
-words and pairs of words are frequent. A second one cuts the text behind every word to as many
-words as can still be frequent; these are the leaves of a suffix tree that is at most five words
+Phrases are counted as in suffix trees that are built part by part. First passes find out which
+words, pairs and triples of words are frequent. The next one cuts the text behind every word to as
+many words as can still be frequent; these are the leaves of a suffix tree that is at most five words
 deep. Leaves with the same first two words belong to one subtree, and subtrees are built in groups
 that fit into memory, each on its own. A phrase's count is the total of the leaves below it.
 """
@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,9 @@ CLEAN = LOWER.translate(bytes.maketrans(b"\t" + ENDS_OF_PIECES, b" " + b"\n" * l
 BLOCK_BYTES = 1 << 20  # text read at once
 KEYS_AT_ONCE = 1 << 21  # hashes of words and pairs counted at once
 LEAVES_AT_ONCE = 1 << 18  # different leaves counted at once
-FILTER_BITS = 26  # the filter of frequent words and pairs has 2**26 bits, 8 MB, at any size of input
+FILTER_BITS = 26  # a filter of frequent keys has 2**26 bits, 8 MB, at any size of input
+KEY_PARTS = 256  # tasks at least that add up the counts of keys
+CHARS_PER_PART = 1 << 24
 UNKNOWN = "und"
 SPACES = re.compile("  +")
 
@@ -55,13 +58,14 @@ def blocks(texts: Iterable[tuple[str, str]]) -> Iterator[tuple[str, bytes]]:
 
 @dataclass
 class Words:
-    """The words of a block: their places, and hashes of each word and of it with the next one."""
+    """The words of a block: their places, and hashes of each word alone, with the next, with two."""
 
     starts: np.ndarray
     ends: np.ndarray
     joined: np.ndarray  # whether the next word stands in the same piece
     single: np.ndarray
     pair: np.ndarray
+    triple: np.ndarray
 
     @classmethod
     def read(cls, lang: str, block: bytes) -> Words:
@@ -74,25 +78,44 @@ class Words:
         joined = breaks[np.searchsorted(breaks[:-1], ends)] > following
         seed = np.uint64(xxhash.xxh3_64_intdigest(lang))
         single = mix(span_hashes(line)(starts, ends) ^ seed)
-        return cls(starts, ends, joined, single, mix(single * np.uint64(3) + np.roll(single, -1)))
+        pair = mix(single * np.uint64(3) + np.roll(single, -1))
+        return cls(starts, ends, joined, single, pair, mix(pair * np.uint64(3) + np.roll(pair, -1)))
 
 
-def ngram_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of the hashes of all words and pairs of words, added up over parts of the input."""
-    held: list[np.ndarray] = []
+def count_keys(
+    keys_of: Callable[[Words], list[np.ndarray]], parts: int
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that counts keys of texts: rows of a part's number, its keys and their counts.
 
-    def counted() -> pd.DataFrame:
+    Keys are packed by part, each in 32 bits, so that few rows carry many of them.
+    """
+
+    def counted(held: list[np.ndarray]) -> pd.DataFrame:
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        held.clear()
-        return pd.DataFrame({"key": keys.astype(np.int64), "count": counts})
-
-    for lang, block in blocks(texts_of(batches)):
-        words = Words.read(lang, block)
-        held += [words.single, words.pair[words.joined]]
-        if sum(map(len, held)) >= KEYS_AT_ONCE:
-            yield counted()
-    if held:
-        yield counted()
+        part = (keys >> np.uint64(32)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        part, keys, counts = part[order], keys[order].astype("<u4"), counts[order].astype("<u4")
+        starts = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
+        cuts = list(zip(starts, [*starts[1:], len(part)], strict=True))
+        return pd.DataFrame(
+            {
+                "part": part[starts].astype(np.int64),
+                "keys": [keys[a:b].tobytes() for a, b in cuts],
+                "counts": [counts[a:b].tobytes() for a, b in cuts],
+            }
+        )
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
+        for lang, block in blocks(texts_of(batches)):
+            held += keys_of(Words.read(lang, block))
+            if sum(map(len, held)) >= KEYS_AT_ONCE:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
+
+    return count
 
 
 def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str]]:
@@ -100,38 +123,58 @@ def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str]]:
         yield from zip(batch["lang"], batch["text"], strict=True)
 
 
-def frequent_filter(keys: DataFrame, least: int) -> np.ndarray:
+def frequent_filter(
+    texts: DataFrame, keys_of: Callable[[Words], list[np.ndarray]], parts: int, least: int
+) -> Broadcast[np.ndarray]:
     """Bits set for all keys that occur ``least`` times; some others share them.
 
-    It sorts out most rare words and pairs early and never a frequent one.
+    It sorts out most rare words, pairs and triples early and never a frequent one.
     """
-    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
+
+    def frequent(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = np.frombuffer(b"".join(rows["keys"]), "<u4")
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
+        counts = np.frombuffer(b"".join(rows["counts"]), "<u4")[order].astype(np.int64)
+        found = keys[starts][np.add.reduceat(counts, starts) >= least] if len(keys) else keys
+        return pd.DataFrame({"slot": np.unique(found >> (32 - FILTER_BITS)).astype(np.int64) + 1})
+
+    counted = texts.mapInPandas(count_keys(keys_of, parts), "part bigint, keys binary, counts binary")
     rows = (
-        keys.groupBy("key")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= least)
-        .groupBy(F.bitmap_bucket_number(slot).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        counted.groupBy("part")
+        .applyInPandas(frequent, "slot bigint")
+        .groupBy(F.bitmap_bucket_number("slot").alias("number"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
         .collect()
     )
-    parts = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for part, bits in rows:
-        parts[part - 1] = np.frombuffer(bits, np.uint8)
-    return parts.reshape(-1)
+    bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
+    for number, own in rows:
+        bits[number - 1] = np.frombuffer(own, np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
 
 def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys >> np.uint64(64 - FILTER_BITS)
-    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    slot = keys.astype("<u4") >> np.uint32(32 - FILTER_BITS)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def leaves_of(lang: str, block: bytes, bits: np.ndarray) -> tuple[int, list[bytes]]:
+def likely_triples(words: Words, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words begin a frequent pair, and which a triple that consists of such pairs."""
+    onward = words.joined & passes(bits, words.pair)
+    return onward, onward & np.append(onward[1:], False)
+
+
+def leaves_of(
+    lang: str, block: bytes, bits: np.ndarray, triple_bits: np.ndarray
+) -> tuple[int, list[bytes]]:
     """The number of words in a block, and the leaf that each frequent one begins."""
     words = Words.read(lang, block)
-    onward = words.joined & passes(bits, words.pair)
-    more = np.zeros(len(onward), np.int64)  # words after each that still belong to its leaf
-    for _ in range(LONGEST - 1):
-        more = np.where(onward, 1 + np.append(more[1:], 0), 0)
+    onward, triples = likely_triples(words, bits)
+    triples &= passes(triple_bits, words.triple)
+    more = onward.astype(np.int64)  # words after each that still belong to its leaf
+    for _ in range(LONGEST - 2):
+        more = np.where(triples, 1 + np.append(more[1:], 0), onward)
     first = np.flatnonzero(passes(bits, words.single))
     starts, ends = words.starts[first].tolist(), words.ends[first + more[first]].tolist()
     return len(onward), [block[a:b] for a, b in zip(starts, ends, strict=True)]
@@ -160,8 +203,12 @@ def count_phrases(
     over all groups, and the counts of its parts are added up.
     """
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text > ''")
-    keys = texts.mapInPandas(ngram_keys, "key bigint, count bigint")
-    bits = documents.sparkSession.sparkContext.broadcast(frequent_filter(keys, least))
+    size = texts.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
+    parts = max(KEY_PARTS, size // CHARS_PER_PART)
+    bits = frequent_filter(texts, lambda w: [w.single, w.pair[w.joined]], parts, least)
+    triple_bits = frequent_filter(
+        texts, lambda w: [w.triple[likely_triples(w, bits.value)[1]]], parts, least
+    )
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, Counter] = defaultdict(Counter)
@@ -176,7 +223,7 @@ def count_phrases(
             return pd.DataFrame(rows, columns=["lang", "phrase", "total"])
 
         for lang, block in blocks(texts_of(batches)):
-            words, leaves = leaves_of(lang, block, bits.value)
+            words, leaves = leaves_of(lang, block, bits.value, triple_bits.value)
             counts[lang].update(leaves)
             counts[lang][b""] += words
             if sum(map(len, counts.values())) >= LEAVES_AT_ONCE:
