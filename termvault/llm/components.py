@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from termvault.session import Scratch
 
-BLOCK = 1000  # members of a group that one step compares with each other
+BLOCK = 1000  # members of a group that one step compares with as many others
+BLOCK_BYTES = 8 << 20  # and the bytes that these members may take
+SALTS = 16  # tasks over which the links of one parent are dealt
 LINK_SCHEMA = "parent bigint, child bigint"
 
 
@@ -34,23 +36,32 @@ def local_components(data: list, related: Callable[[list, int, np.ndarray], np.n
 
 def links_within_groups(
     members: DataFrame,
+    data: DataFrame,
     prepare: Callable[[list[bytes]], list],
     related: Callable[[list, int, np.ndarray], np.ndarray],
 ) -> DataFrame:
     """Link the related members of each group, without listing all their pairs.
 
-    ``members`` has group, id and data (binary), each id once per group. Groups of more than
-    ``BLOCK`` members are cut into blocks, and every two blocks are compared in a task of their
-    own, so a group may hold any share of the rows. Returns links (parent, child), parent being
-    the smaller id, that connect exactly those members which chains of related pairs connect.
+    ``members`` has group, id and size (bytes of the id's data), each id once per group; ``data``
+    has id and data (binary), which are only fetched for groups of two or more. Larger groups are
+    cut into blocks of bounded size, and every two blocks are compared in a task of their own, so a
+    group may hold any share of the rows. Returns links (parent, child), parent being the smaller
+    id, that connect exactly those members which chains of related pairs connect.
     """
     spark = members.sparkSession
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    sizes = members.groupBy("group").count().where("count > 1")
+    blocks = F.ceil(F.greatest(F.col("count") / BLOCK, F.col("size") / BLOCK_BYTES)).cast("int")
+    sizes = (
+        members.groupBy("group")
+        .agg(F.count("id").alias("count"), F.sum("size").alias("size"))
+        .where("count > 1")
+        .select("group", blocks.alias("blocks"))
+    )
     own = F.pmod(F.xxhash64("id", F.lit(7)), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
-        members.join(sizes.select("group", blocks.alias("blocks")), "group")
+        members.select("group", "id")
+        .join(sizes, "group")
+        .join(data, "id")
         .withColumn("own", own)
         .withColumn("other", other)
         .select(
@@ -104,7 +115,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     ``links`` has parent and child with parent < child. Each round gives every id its smallest
     parent, links that one with the id's other parents, and lets ids skip to their parent's
-    parent, until all stand directly below the smallest id of their component. Rounds are
+    parent, until all stand directly below the smallest id of their component. The links of one parent
+    are spread over several tasks. Rounds are
     written to the shared scratch folder, so a lost executor doesn't undo them.
     """
     links = scratch.table(links.distinct())
@@ -119,9 +131,12 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
                 )
             ).alias("link")
         ).select("link.*").where("parent < child")
-        above = tops.select(F.col("child").alias("parent"), F.col("top").alias("above"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+        above = tops.select(F.col("child").alias("parent"), F.col("top").alias("above"), every_salt)
+        salt = F.pmod(F.xxhash64("child"), F.lit(SALTS)).cast("int")
         links = scratch.table(
-            flat.join(above, "parent", "left")
+            flat.withColumn("salt", salt)
+            .join(above, ["parent", "salt"], "left")
             .select(
                 F.coalesce("above", "parent").alias("parent"),
                 "child",

@@ -37,22 +37,22 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
 
 
-def band_members(sketches: DataFrame) -> DataFrame:
-    """A row (group, id, data) for each document and each of its bands of registers."""
+def band_members(classes: DataFrame) -> DataFrame:
+    """A row (group, id, size) for each class of documents and each of its bands of registers."""
 
     @F.pandas_udf("array<bigint>")
     def keys(registers: pd.Series) -> pd.Series:
         bands = (shingles.band_keys(np.frombuffer(r, np.uint16)) for r in registers)
         return pd.Series([key + band for band, key in bands])
 
-    return sketches.select(
+    return classes.select(
         F.explode(keys("registers")).alias("group"),
-        F.col("doc_id").alias("id"),
-        F.col("registers").alias("data"),
+        F.col("first_id").alias("id"),
+        F.lit(2 * shingles.REGISTERS).alias("size"),
     )
 
 
-def likely_links(members: DataFrame, percent: int) -> DataFrame:
+def likely_links(members: DataFrame, registers: DataFrame, percent: int) -> DataFrame:
     """Links between members of a group whose registers suggest enough similarity."""
     least = least_estimate(percent)
 
@@ -62,7 +62,7 @@ def likely_links(members: DataFrame, percent: int) -> DataFrame:
     def related(data: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
         return shingles.estimates(data[i], data[others]) >= least
 
-    return links_within_groups(members, prepare, related)
+    return links_within_groups(members, registers, prepare, related)
 
 
 class ShingleSets:
@@ -76,7 +76,7 @@ class ShingleSets:
         return len(self.sets)
 
 
-def exact_links(members: DataFrame, percent: int) -> DataFrame:
+def exact_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between members of a group whose full shingle sets overlap enough."""
     least = least_estimate(percent)
 
@@ -86,7 +86,7 @@ def exact_links(members: DataFrame, percent: int) -> DataFrame:
             likely[k] = shingles.overlap_reaches(data.sets[i], data.sets[others[k]], percent)
         return likely
 
-    return links_within_groups(members, ShingleSets, related)
+    return links_within_groups(members, texts, ShingleSets, related)
 
 
 def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -110,15 +110,22 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         classes = scratch.table(
             sketches.where("n_shingles > 0 and doc_id is not null")
             .groupBy("set_hash")
-            .agg(F.min("doc_id").alias("first_id"), F.any_value("registers").alias("registers"))
+            .agg(
+                F.min("doc_id").alias("first_id"),
+                F.any_value("registers").alias("registers"),
+                (8 * F.any_value("n_shingles")).alias("size"),
+            )
         )
-        bands = band_members(classes.select(F.col("first_id").alias("doc_id"), "registers"))
-        likely = connected_components(likely_links(bands, percent), scratch)
-        texts = documents.select(F.col("doc_id").alias("id"), "text").dropDuplicates(["id"])
-        members = likely.join(texts, "id").select(
-            F.col("component").alias("group"), "id", F.encode("text", "UTF-8").alias("data")
+        registers = classes.select(F.col("first_id").alias("id"), F.col("registers").alias("data"))
+        likely = connected_components(likely_links(band_members(classes), registers, percent), scratch)
+        sizes = classes.select(F.col("first_id").alias("id"), "size")
+        members = likely.join(sizes, "id").select(F.col("component").alias("group"), "id", "size")
+        texts = (
+            documents.select(F.col("doc_id").alias("id"), F.encode("text", "UTF-8").alias("data"))
+            .join(likely.select("id"), "id", "left_semi")
+            .dropDuplicates(["id"])
         )
-        components = connected_components(exact_links(members, percent), scratch)
+        components = connected_components(exact_links(members, texts, percent), scratch)
         component = F.when(
             F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")
         )
