@@ -5,49 +5,51 @@ from tests.builders import LandingBuilder, rows_of
 
 V = "202601"
 
-
-def _release(b: LandingBuilder, versao=V):
-    b.file(versao, f"{versao}/TUSS 18 - quartos {versao}.xlsx",
-           [("Capa", []), ("Tab 18", [])])
-    b.file(versao, f"{versao}/TUSS - Demais terminologias, edição {versao}.xlsx",
-           [("Capa", []), ("Índice", []), ("Tab 23", []), ("Tab 24 ", []),
-            ("Lista de terminologias", []), ("Capacidade Tab 36", [])])
-    b.file(versao, f"{versao}/implantes/TUSS 19 lote A.xlsx",
-           [("Capa", []), ("P1", [])])
-    b.file(versao, f"{versao}/implantes/TUSS 19 lote B.xlsx",
-           [("CAPA ", []), ("P2", [])])
-    b.file(versao, f"{versao}/~$aberto.xlsx", [("Capa", []), ("Tab 99", [])])
-    b.file(versao, f"{versao}/TUSS 64 - formulário.xlsx", [("Capa", []), ("Tab 18", [])])
-    b.file(versao, f"{versao}/TUSS 640 - outro.xlsx", [("Tab 18", [])])
-    b.file(versao, f"{versao}/leia-me.pdf")
-
-
-def test_scan_skips_locks_submissions_and_other_files(spark):
+# File, sheets, status in the inventory, data sheets and tables. Names are made up.
+LANDED = [
+    ("TUSS 87 honorários.xlsx", ["CAPA geral", "Folha1"], "routed", ["Folha1"], ["87"]),
+    ("lote/TUSS 019 avulso.xlsx", ["Dados", " Indice "], "routed", ["Dados"], ["019"]),
+    ("lote/TUSS 19 abril.xlsx", ["Peças e placas"], "routed", ["Peças e placas"], ["19"]),
+    ("lote/TUSS 19 maio.xlsx", ["Peças"], "routed", ["Peças"], ["19"]),
+    (
+        "Demais terminologias (republicada).xlsx",
+        ["Tab 7 antiga", "Nova Lista de Terminologias 2", "Tab 41", "ÍNDICE"],
+        "routed",
+        ["Tab 7 antiga", "Tab 41"],
+        ["41", "7"],
+    ),
+    ("~$TUSS 19 maio.xlsx", ["Tab 5"], "lock", [], []),
+    ("lote/guia TUSS 64.xlsx", ["Tab 41"], "submission", [], []),
+    ("notas.txt", [], "not_workbook", [], []),
+    ("sem número.xlsx", ["Folha1"], "rejected", ["Folha1"], []),
+]
+
+
+def _landing(spark, wanted=lambda status: True):
     b = LandingBuilder()
-    _release(b)
-    lnd = b.build(spark)
-    names = [r[0] for r in rows_of(land.release_file_scan(lnd.release_files), "file_name")]
-    assert len(names) == 4
-    assert not any(n.startswith("~$") or "TUSS 64" in n or n.endswith(".pdf") for n in names)
+    for path, sheets, status, _, _ in LANDED:
+        if wanted(status):
+            b.file(V, f"{V}/{path}", [(name, []) for name in sheets])
+    return b.build(spark)
 
 
-def test_catalog_drops_covers_indexes_and_lists(spark):
-    b = LandingBuilder()
-    _release(b)
-    lnd = b.build(spark)
-    names = sorted(r[0] for r in rows_of(land.data_sheet_catalog(lnd.release_files, lnd.workbook_sheets), "sheet_name"))
-    assert names == ["P1", "P2", "Tab 18", "Tab 23", "Tab 24 "]
+def test_each_file_is_used_ignored_or_rejected(spark):
+    lnd = _landing(spark)
+    found = {r["rel_path"]: r for r in land.release_inventory(lnd.release_files, lnd.workbook_sheets).collect()}
+    candidates = {r["rel_path"] for r in land.release_file_scan(lnd.release_files).collect()}
+    sheets = rows_of(land.data_sheet_catalog(lnd.release_files, lnd.workbook_sheets), "sheet_name")
+    for path, _, status, _, tables in LANDED:
+        row = found[f"{V}/{path}"]
+        assert row["status"] == status, path
+        assert (row["tables"] or []) == tables, path
+        assert (f"{V}/{path}" in candidates) == (status in ("routed", "rejected")), path
+    assert sheets == sorted(((name,) for row in LANDED for name in row[3]), key=repr)
 
 
-def test_routing_and_order(spark):
-    b = LandingBuilder()
-    _release(b)
-    lnd = b.build(spark)
-    routing = land.source_routing(lnd.release_files, lnd.workbook_sheets)
-    assert routing.where(F.col("error").isNotNull()).count() == 0
-    order = land.source_order(lnd.release_files, lnd.workbook_sheets)
-    assert [r["tabela"] for r in order.orderBy("ord").collect()] == ["18", "19", "19", "23", "24"]
-    assert [r["ord"] for r in order.orderBy("ord").collect()] == [1, 2, 3, 4, 5]
+def test_tables_are_processed_by_number(spark):
+    lnd = _landing(spark, wanted="routed".__eq__)
+    order = land.source_order(lnd.release_files, lnd.workbook_sheets).orderBy("ord").collect()
+    assert [(r["ord"], r["tabela"]) for r in order] == list(enumerate(["7", "019", "19", "19", "41", "87"], 1))
 
 
 def test_routing_errors(spark):
@@ -78,20 +80,3 @@ def test_table_number_stays_text_and_fanout(spark):
     assert fan == [("019", "core", 1), ("19", "core", 2), ("19", "opme", 2), ("20", "core", 1), ("20", "medicamento", 1)]
     order = land.source_order(lnd.release_files, lnd.workbook_sheets).orderBy("ord")
     assert [r["tabela"] for r in order.collect()] == ["019", "19", "19", "20"]
-
-
-def test_release_inventory(spark):
-    b = LandingBuilder()
-    _release(b)
-    b.file(V, f"{V}/rascunho.xlsx", [("Plan1", [])])
-    lnd = b.build(spark)
-    inv = {r["rel_path"].rsplit("/", 1)[-1]: r for r in land.release_inventory(lnd.release_files, lnd.workbook_sheets).collect()}
-    assert inv["~$aberto.xlsx"]["status"] == "lock"
-    assert inv["TUSS 64 - formulário.xlsx"]["status"] == "submission"
-    assert inv["TUSS 640 - outro.xlsx"]["status"] == "submission"
-    assert inv["leia-me.pdf"]["status"] == "not_workbook"
-    assert inv["leia-me.pdf"]["data_sheets"] is None
-    assert inv["rascunho.xlsx"]["status"] == "rejected"
-    assert inv["rascunho.xlsx"]["tables"] == []
-    multi = inv[f"TUSS - Demais terminologias, edição {V}.xlsx"]
-    assert multi["status"] == "routed" and multi["data_sheets"] == 2 and multi["tables"] == ["23", "24"]

@@ -1,3 +1,4 @@
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -60,35 +61,36 @@ def test_merge_laws(spark, stored, incoming, parts):
     assert sum(r["inserted"] + r["updated"] for r in again) == 0
     assert after.count() == len(set(stored) | set(incoming))
 
-def _whole_release(b, versao=V, termo_suffix="", drop_ext=False):
-    """Tables 18 (standalone), 19 (two parts), 20 (standalone) and 23 (multi-table)."""
-    b.file(versao, f"{versao}/TUSS 18 - x.xlsx", [("Tab 18", core_sheet([
-        ["r1", "A" + termo_suffix, D, None, None], ["r2", "B", D, None, None]]))])
-    opme_header = [*CORE_HEADER, "Modelo", "Fabricante"]
-    b.file(versao, f"{versao}/d/TUSS 19 - p1.xlsx", [("P1", core_sheet([["k3", "S", D, None, None, "M", "F"]], opme_header))])
-    b.file(versao, f"{versao}/d/TUSS 19 - p2.xlsx", [("P2", core_sheet([["k4", "P", D, None, None, "M2", "F2"]], opme_header))])
-    drug_header = [*CORE_HEADER, "Apresentação"] if not drop_ext else CORE_HEADER
-    drug_row = ["f8", "D", D, None, None, "Gotas"] if not drop_ext else ["f8", "D", D, None, None]
-    b.file(versao, f"{versao}/TUSS 20 - x.xlsx", [("Tab 20", core_sheet([drug_row], drug_header))])
-    b.file(versao, f"{versao}/TUSS - Demais terminologias.xlsx", [("Capa", []), ("Tab 23", core_sheet([["1", "U", D, None, None]]))])
+def _landed(b, versao=V, edition=1):
+    """A made-up release: table 41 and drugs in one workbook, devices in three, one of them large.
+
+    A second edition renames every other code of table 41 and lacks the last device workbook.
+    """
+    fees = [[f"h{i:02}", f"Taxa {i}, edição {edition if i % 2 else 1}", D] for i in range(12)]
+    drugs = [[f"{i}", f"Xarope {i}", D, None, None, f"{i} ml"] for i in (5, 50, 500)]
+    b.file(versao, f"{versao}/Demais terminologias.xlsx", [
+        ("Tab 41", core_sheet(fees)), ("Tab 20", core_sheet(drugs, [*CORE_HEADER, "Apresentação"]))])
+    for part, size in enumerate([30, 2, 1][: 4 - edition]):
+        devices = [[f"{part}.{i}", f"Placa {i}", D, None, None, f"mod {i}", "Oficina"] for i in range(size)]
+        b.file(versao, f"{versao}/lote {part}/TUSS 19.xlsx", [
+            (f"Lote {part}", core_sheet(devices, [*CORE_HEADER, "Modelo", "Fabricante"]))])
 
 def _report(df):
     return {r["target"]: (r["inserted"], r["updated"], r["unchanged"]) for r in df.collect()}
 
 def test_run_release_counts_and_idempotent_rerun(spark, workdir):
     b = LandingBuilder()
-    _whole_release(b)
+    _landed(b)
     landing = b.build(spark)
     staging, store = Staging(spark, f"{workdir}/staging"), _empty_store(spark, workdir)
     first = _report(release.run_release(spark, landing, staging, store, V))
-    assert first == {"termo": (6, 0, 0), "medicamento": (1, 0, 0), "opme": (2, 0, 0)}
+    assert first == {"termo": (48, 0, 0), "medicamento": (3, 0, 0), "opme": (33, 0, 0)}
     stored_before = rows_of(store.read(CORE))
     second = _report(release.run_release(spark, landing, staging, store, V))
-    assert second == {"termo": (0, 0, 6), "medicamento": (0, 0, 1), "opme": (0, 0, 2)}
+    assert second == {"termo": (0, 0, 48), "medicamento": (0, 0, 3), "opme": (0, 0, 33)}
     assert rows_of(store.read(CORE)) == stored_before
     scan = rows_of(staging.scan(V), "target", "tabela")
-    assert scan.count(("termo", "19")) == 2 and ("medicamento", "20") in scan
-    assert {r["tabela"] for r in staging.read(CORE, [V]).collect()} == {"18", "19", "20", "23"}
+    assert Counter(scan) == {("termo", "41"): 12, ("termo", "20"): 3, ("termo", "19"): 33, ("medicamento", "20"): 3, ("opme", "19"): 33}
 
 def test_extension_absent_reports_zeros(spark, workdir):
     b = LandingBuilder()
@@ -122,18 +124,19 @@ def test_extraction_error_raises(spark, workdir):
 
 def test_republication_updates_and_retains(spark, workdir):
     b1, b2 = LandingBuilder(), LandingBuilder()
-    _whole_release(b1)
-    _whole_release(b2, termo_suffix=" REV")
+    _landed(b1)
+    _landed(b2, edition=2)
     staging, store = Staging(spark, f"{workdir}/staging"), _empty_store(spark, workdir)
     release.run_release(spark, b1.build(spark), staging, store, V)
     rep = _report(release.run_release(spark, b2.build(spark), staging, store, V))
-    assert rep["termo"] == (0, 1, 5)
-    assert ("A REV",) in rows_of(store.read(CORE), "termo")
+    assert rep == {"termo": (0, 6, 41), "medicamento": (0, 0, 3), "opme": (0, 0, 32)}
+    assert ("h03", "Taxa 3, edição 2") in rows_of(store.read(CORE), "codigo", "termo")
+    assert ("2.0",) in rows_of(store.read(OPME), "codigo")  # left out by the second edition
 
 def test_backfill_is_order_independent(spark, workdir):
     b = LandingBuilder()
-    _whole_release(b, "202601")
-    _whole_release(b, "202604", termo_suffix="X")
+    _landed(b, "202601")
+    _landed(b, "202604", edition=2)
     landing = b.build(spark)
     results = []
     for i, order in enumerate((["202601", "202604"], ["202604", "202601", "202604"])):
@@ -160,22 +163,23 @@ def test_staging_sinks(spark, workdir):
 
 def test_cascade_delete(spark, workdir):
     b = LandingBuilder()
-    _whole_release(b)
+    _landed(b)
     staging, store = Staging(spark, f"{workdir}/staging"), _empty_store(spark, workdir)
     release.run_release(spark, b.build(spark), staging, store, V)
     requests = spark.createDataFrame(
-        [(V, "19", "k3"), (V, "19", "k3"), (V, "23", "1"), (V, "99", "nada")],
+        [(V, "19", "2.0"), (V, "19", "2.0"), *((V, "20", c) for c in ("5", "50", "500")), (V, "99", "nada")],
         "versao string, tabela string, codigo string",
     )
     deleted = rows_of(maintenance.cascade_delete(spark, store, requests))
-    assert deleted == [("opme", V, "19", "k3"), ("termo", V, "19", "k3"), ("termo", V, "23", "1")]
-    assert rows_of(store.read(OPME), "codigo") == [("k4",)]
-    assert "23" not in {r["tabela"] for r in store.read(CORE).collect()}
-    assert store.read(CORE).count() == 4
+    drugs = [(target, V, "20", c) for target in ("medicamento", "termo") for c in ("5", "50", "500")]
+    assert sorted(deleted) == sorted([("opme", V, "19", "2.0"), ("termo", V, "19", "2.0"), *drugs])
+    assert ("2.0",) not in rows_of(store.read(OPME), "codigo") and store.read(MEDICAMENTO).count() == 0
+    assert {r["tabela"] for r in store.read(CORE).collect()} == {"19", "41"}
+    assert store.read(CORE).count() == 44
 
 def test_resume_after_partial_write_equals_one_load(spark, workdir):
     b = LandingBuilder()
-    _whole_release(b)
+    _landed(b)
     landing = b.build(spark)
     clean = _empty_store(spark, f"{workdir}/clean")
     release.run_release(spark, landing, Staging(spark, f"{workdir}/clean/staging"), clean, V)
@@ -184,6 +188,6 @@ def test_resume_after_partial_write_equals_one_load(spark, workdir):
     partial = _empty_store(spark, f"{workdir}/partial")
     release.extract_release(spark, landing, staging, V)
     merged = merge_by_hash(staging.read(CORE, [V]), partial.read(CORE), CORE, [V])
-    partial.dataset(CORE).replace_partitions(merged.where(F.col("tabela") == "18").drop("status"))
+    partial.dataset(CORE).replace_partitions(merged.where(F.col("tabela") == "41").drop("status"))
     release.load_release(spark, staging, partial, V)
     assert rows_of(release.stored_release_rows(partial, V)) == rows_of(release.stored_release_rows(clean, V))
