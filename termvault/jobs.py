@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from termvault.operators import assemble as asm
 from termvault.operators import constraints as con
+from termvault.operators import histories
 from termvault.operators import merge as mrg
 from termvault.operators import normalize as nrm
 from termvault.operators import sheets as sh
 from termvault.operators import terms as tq
 from termvault.plans import maintenance, release
+from termvault.plans.quarantine import quarantine_release_load as load_with_quarantine
 from termvault.session import materialize, scratch_folder
 from termvault.sources import landing as land
 from termvault.sources.jdbc import relational_merge
@@ -32,13 +34,13 @@ from termvault.sources.staging import Staging
 from termvault.sources.store import ServingStore
 from termvault.sources.tables import Landing, StoreTables, read_table
 from termvault.spec import CORE, target
+from termvault.streaming.lookups import lookup_outcome_monitor as count_lookup_outcomes
 
 # Release labels and days the jobs use unless told otherwise.
 LOADABLE_RELEASE = "202510"
 NEW_RELEASE = "202601"
 CHECKED_RELEASE = "202607"
 DIFF_FROM, DIFF_TO = "202507", "202510"
-BACKFILL_RELEASES = ("202601", "202510")
 REPORT_DAY = dt.date(2026, 1, 1)
 
 
@@ -280,12 +282,30 @@ def run_release(spark: SparkSession, folder: str, versao: str = LOADABLE_RELEASE
 
 
 def backfill_releases(
-    spark: SparkSession, folder: str, versoes: Sequence[str] = BACKFILL_RELEASES
+    spark: SparkSession, folder: str, versoes: Sequence[str] | None = None
 ) -> DataFrame:
+    """Load the given releases, or all that can be loaded, in one job."""
     ws = Workspace.create(spark, folder, "backfill")
     return release.backfill_releases(spark, _landing(spark, folder), ws.staging, ws.store, versoes)
 
 
+def quarantine_release_load(
+    spark: SparkSession, folder: str, versao: str = CHECKED_RELEASE
+) -> DataFrame:
+    """Load the sound rows of a release and set those aside that break a constraint."""
+    store = Workspace.create(spark, folder, "quarantine-load").store
+    return load_with_quarantine(spark, _landing(spark, folder), store, versao, f"{store.root}-quarantine")
+
+
+def lookup_outcome_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the lookup requests as a stream and count their outcomes by table and day."""
+    path = f"{folder}/code_lookups.parquet"
+    schema = spark.read.parquet(path).schema
+    lookups = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet").parquet(f"{path}*")
+    work = scratch_folder(spark, "lookup-outcomes")
+    return count_lookup_outcomes(spark, lookups, _store(spark, folder).termo, work)
+
+
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace.create(spark, folder, "cascade-delete")
     return maintenance.cascade_delete(spark, ws.store, read_table(spark, folder, "term_deletions"))
@@ -378,6 +398,18 @@ def lookup_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return tq.lookup_validity_audit(read_table(spark, folder, "code_lookups"), _store(spark, folder).termo)
 
 
+def term_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.term_documents(_store(spark, folder))
+
+
+def attribute_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.attribute_change_log(_store(spark, folder))
+
+
+def discontinued_code_successors(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.discontinued_code_successors(_store(spark, folder).termo)
+
+
 def lookup_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     return tq.lookup_near_misses(read_table(spark, folder, "code_lookups"), _store(spark, folder).termo)
 

@@ -109,8 +109,11 @@ def validate_staged(staged, stored_terms: DataFrame, versoes: Sequence[str]) ->
     return nn.unionByName(pk).unionByName(fk)
 
 
-def store_integrity_audit(tables) -> DataFrame:
-    """Constraint violations of a whole store: ``target, versao, tabela, codigo, violation``."""
+def store_integrity_audit(tables, other_terms: DataFrame | None = None) -> DataFrame:
+    """Constraint violations of a whole store: ``target, versao, tabela, codigo, violation``.
+
+    Extension rows may also refer to ``other_terms``.
+    """
     parts = []
     for spec in TARGETS:
         df = tables.get(spec.name)
@@ -128,7 +131,10 @@ def store_integrity_audit(tables) -> DataFrame:
             .where(F.col("n") > 1)
             .select(F.lit(spec.name).alias("target"), *KEY, F.lit("primary_key").alias("violation"))
         )
-    core_keys = tables.termo.select(*KEY).distinct()
+    core_keys = tables.termo.select(*KEY)
+    if other_terms is not None:
+        core_keys = core_keys.unionByName(other_terms.select(*KEY))
+    core_keys = core_keys.distinct()
     for spec in EXTENSIONS:
         parts.append(
             tables.get(spec.name)

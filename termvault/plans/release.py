@@ -21,6 +21,7 @@ from termvault.operators.assemble import StagedRelease, staged_release, wide_row
 from termvault.operators.constraints import (
     ValidationError,
     require_unique_keys,
+    store_integrity_audit,
     validate_staged,
 )
 from termvault.operators.merge import INSERTED, RETAINED, UPDATED, merge_by_hash, merge_counts
@@ -61,14 +62,14 @@ def extraction_errors(layout: SheetLayout) -> DataFrame:
     return routing.unionByName(headers).unionByName(labels)
 
 
-def _raise_if_any(df: DataFrame, error: type[ValueError], what: str) -> None:
+def raise_if_any(df: DataFrame, error: type[ValueError], what: str) -> None:
     sample = df.limit(ERRORS_QUOTED).collect()
     if sample:
         rows = "; ".join(str(r.asDict()) for r in sample)
         raise error(f"{what}: {rows}")
 
 
-def _check_labels_routed(layout: SheetLayout, versoes: Sequence[str]) -> None:
+def check_labels_routed(layout: SheetLayout, versoes: Sequence[str]) -> None:
     routed = {r["versao"] for r in layout.routed.select("versao").distinct().collect()}
     missing = [v for v in versoes if v not in routed]
     if missing:
@@ -106,8 +107,8 @@ def stage_releases(
     """
     versoes = list(dict.fromkeys(versoes))
     layout = SheetLayout(landing, versoes)
-    _raise_if_any(extraction_errors(layout), ExtractionError, "extraction errors")
-    _check_labels_routed(layout, versoes)
+    raise_if_any(extraction_errors(layout), ExtractionError, "extraction errors")
+    check_labels_routed(layout, versoes)
 
     with Scratch(spark, "extract") as scratch:
         wide = scratch.table(wide_rows(layout))
@@ -125,7 +126,7 @@ def _validate_and_stage(spark, layout, wide, staging, versoes, stored_terms) ->
     }
     if stored_terms is not None:
         complete = _with_staged_earlier(spark, staged, staging, versoes, routed)
-        _raise_if_any(
+        raise_if_any(
             validate_staged(complete, stored_terms, versoes), ValidationError, "constraint violations"
         )
     counted = {(r["target"], r["versao"], r["tabela"]): r["rows"] for r in _staged_counts(staged)}
@@ -195,14 +196,14 @@ def load_releases(
     finish_changes(spark, store)
     staged = staging.release(versoes)
     if not validated:
-        _raise_if_any(
+        raise_if_any(
             validate_staged(staged, store.read(CORE), versoes), ValidationError, "constraint violations"
         )
     with StoreChange(spark, store) as change:
-        return _merge_and_write(spark, staged, store, versoes, before_write, change)
+        return merge_and_write(spark, staged, store, versoes, before_write, change)
 
 
-def _merge_and_write(spark, staged, store, versoes, before_write, change) -> DataFrame:
+def merge_and_write(spark, staged, store, versoes, before_write, change) -> DataFrame:
     counts = []
     for spec in TARGETS:
         merged = merge_by_hash(staged.get(spec.name), store.read(spec), spec, versoes)
@@ -263,17 +264,38 @@ def backfill_releases(
 ) -> DataFrame:
     """Load many releases in one job; the result does not depend on their order.
 
-    Every label is extracted and validated first; staging is written for all of them, and the
+    By default these are all landed releases that can be loaded; one that is named but can't be
+    raises, and nothing is written. Every label is extracted and validated first; staging is written for all of them, and the
     store once per target for all of them. Counts are taken against the store as it was before
     the job. Returns ``versao, target, inserted, updated, unchanged``.
     """
     if versoes is None:
-        versoes = [r["versao"] for r in landing.release_files.select("versao").distinct().collect()]
+        versoes = loadable_releases(spark, landing, store.read(CORE))
     versoes = sorted(set(versoes))
+    if not versoes:
+        return load_releases(spark, staging, store, [], validated=True)
     stage_releases(spark, landing, staging, versoes, stored_terms=store.read(CORE))
     return load_releases(spark, staging, store, versoes, validated=True)
 
 
+def loadable_releases(spark: SparkSession, landing: Landing, stored_terms: DataFrame) -> list[str]:
+    """Labels of all landed releases without an extraction error or a constraint violation.
+
+    All are extracted and checked together, and nothing is written to staging.
+    """
+    layout = SheetLayout(landing)
+    failed = {r["versao"] for r in extraction_errors(layout).select("versao").distinct().collect()}
+    routed = {r["versao"] for r in layout.routed.select("versao").distinct().collect()}
+    readable = sorted(routed - failed)
+    if not readable:
+        return []
+    layout = SheetLayout(landing, readable)
+    with Scratch(spark, "loadable") as scratch:
+        staged = staged_release(layout, scratch.table(wide_rows(layout)))
+        broken = store_integrity_audit(staged, stored_terms).select("versao").distinct().collect()
+    return sorted(set(readable) - {r["versao"] for r in broken})
+
+
 def stored_release_rows(store: ServingStore, versao: str) -> DataFrame:
     """``target, tabela, codigo, row_hash`` of every stored row of ``versao``."""
     parts = [

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from termvault.functions.text import LABEL_WHITESPACE, WHITESPACE
 from termvault.jobs import (
-    BACKFILL_RELEASES,
     CHECKED_RELEASE,
     DIFF_FROM,
     DIFF_TO,
@@ -615,6 +614,9 @@ RELATIONAL_SINK_SQL = f"""WITH {_SHEET_CTES}, {_merge_counts(LOADABLE_RELEASE)}
 SELECT target, inserted, updated, unchanged FROM report WHERE target = 'termo'
 """
 
+# The landed releases that can be loaded.
+BACKFILL_RELEASES = ("202510", "202601")
+
 BACKFILL_RELEASES_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM (WITH {_SHEET_CTES}, {_merge_counts(v)} "
     f"SELECT versao, target, inserted, updated, unchanged FROM report)"

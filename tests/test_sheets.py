@@ -105,7 +105,7 @@ def test_a_code_in_two_workbooks_stays_twice(spark):
     # Each workbook names its columns in its own way and order.
     b = LandingBuilder()
     b.file(V, f"{V}/TUSS 19 abril.xlsx", [("Placas", core_sheet(
-        [["77", "III", "Placa fina", "P-1", "Placa"]], ["Código", "Classe de Risco", "Termo", "Modelo", "NOME TÉCNICO", *CORE_HEADER[2:]]))])
+        [["77", "III", "Placa fina", "P-1", "Placa"]], ["Código do Termo", "Classe de Risco", "Termo", "Modelo", "NOME TÉCNICO", *CORE_HEADER[2:]]))])
     b.file(V, f"{V}/TUSS 19 maio.xlsx", [("Placas", core_sheet(
         [["77", "Placa fina", D, None, None, "Oficina"], ["78", "Pino", D]], [*CORE_HEADER, "Fabricante"]))])
     lay = sh.SheetLayout(b.build(spark), V)
