@@ -1,47 +1,66 @@
-"""Passages that documents share, found by windows of words around content-defined seeds."""
+"""Passages that documents share, found by content-defined chunks.
+
+A gear hash rolls over each text and cuts it wherever its leading bits are zero, so chunks depend
+on nothing but the bytes in and just before them, and insertions don't shift those that follow.
+Only around chunks whose digest several documents have are texts compared word by word, which
+gives passages their exact edges.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termvault.llm.key_filter import frequent_filter, passes
 from termvault.llm.shingles import span_hashes
 from termvault.session import materialize
 
-SEED_WORDS = 10
+GEAR = np.random.default_rng(50).integers(0, 1 << 16, 256).astype(np.uint16)
+GEAR_BYTES = 16  # that the rolling hash depends on, one for each of its bits
+CUT_BITS = 5  # leading zeros at a cut: chunks of 32 bytes on average
 TEXTS_AT_ONCE = 500  # whose windows are held in memory
 WINDOW_SCHEMA = "doc_id bigint, word int, at int, size int, digest bigint"
 
 
-def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every ``width`` neighbouring values."""
+def cut_places(line: np.ndarray) -> np.ndarray:
+    """Where a text is cut into chunks: after bytes at which the gear hash has leading zeros."""
+    rolled = GEAR[line]
     size = 1
-    while size < width:
-        step = min(size, width - size)
-        values = np.minimum(values[:-step], values[step:])
-        size += step
-    return values
-
-
-def word_windows(text: str | None, words: int) -> tuple[np.ndarray, ...]:
-    """Start, size in bytes, digest and seed of every window of so many words.
-
-    A window's seed is the smallest hash of the ten-word stretches in it, so equal windows have
-    equal seeds wherever they stand, and neighbouring windows mostly share one.
-    """
-    line = np.frombuffer((text or "").encode(), np.uint8)
-    edges = np.flatnonzero(np.diff(line > 32, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
-    if len(starts) < words:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
-    hashes = span_hashes(line)
-    short = min(SEED_WORDS, words)
-    stretches = hashes(starts[: len(starts) - short + 1], ends[short - 1 :])
-    seeds = sliding_minimum(stretches, words - short + 1)
-    starts, ends = starts[: len(seeds)], ends[words - 1 :]
-    return starts, ends - starts, hashes(starts, ends).view(np.int64), seeds.view(np.int64)
+    while size < GEAR_BYTES:
+        earlier = rolled[:-size] << np.uint16(size)
+        rolled = rolled.copy()
+        rolled[size:] += earlier
+        size *= 2
+    return np.flatnonzero(rolled >> np.uint16(16 - CUT_BITS) == 0) + 1
+
+
+class ChunkedText:
+    """A text's chunks, and its windows of so many words."""
+
+    def __init__(self, text: str | None, words: int):
+        line = np.frombuffer((text or "").encode(), np.uint8)
+        edges = np.flatnonzero(np.diff(line > 32, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        count = max(0, len(starts) - words + 1)
+        self.starts, self.ends = starts[:count], ends[len(ends) - count :]
+        self.cuts = cut_places(line) if count else np.zeros(0, np.int64)
+        self.hashes = span_hashes(line)
+        self.digests = self.hashes(self.cuts[:-1], self.cuts[1:])
+
+    def likely(self, shared: np.ndarray) -> np.ndarray:
+        """Windows that hold a shared chunk, or none at all.
+
+        A chunk counts if all bytes lie in the window that it and its cuts depend on.
+        """
+        first = np.searchsorted(self.cuts, self.starts + GEAR_BYTES)
+        last = np.searchsorted(self.cuts, self.ends, side="right") - 1
+        before = np.concatenate([[0], np.cumsum(shared)])
+        some = np.minimum(first, len(shared)), np.clip(last, 0, len(shared))
+        return np.flatnonzero((last <= first) | (before[some[1]] > before[some[0]]))
 
 
 def held_by_several(rows: DataFrame, key: str) -> DataFrame:
@@ -55,42 +74,50 @@ def held_by_several(rows: DataFrame, key: str) -> DataFrame:
 
 
 def likely_windows(documents: DataFrame, words: int) -> DataFrame:
-    """The windows of every whole text whose seeds stand in other documents, too."""
+    """The windows of every whole text that other documents probably have, too."""
+    named = documents.where("doc_id is not null").select("doc_id", "text")
+
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield from (np.unique(ChunkedText(text, words).digests) for text in batch["text"])
+
+    shared_chunks = frequent_filter(named, chunks, 2)
+
+    def likely(text: str | None) -> tuple[np.ndarray, ...]:
+        found = ChunkedText(text, words)
+        word = found.likely(passes(shared_chunks.value, found.digests))
+        starts, ends = found.starts[word], found.ends[word]
+        return word, starts, ends - starts, found.hashes(starts, ends)
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield from (np.unique(likely(text)[3]) for text in batch["text"])
 
-    @F.pandas_udf("array<bigint>")
-    def seeds(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(word_windows(text, words)[3]) for text in texts])
+    shared_windows = frequent_filter(named, windows, 2)
 
-    def windows(batches):
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[start : start + TEXTS_AT_ONCE]
                 found = []
-                for text, wanted in zip(part["text"], part["seeds"], strict=True):
-                    at, size, digest, seed = word_windows(text, words)
-                    word = np.flatnonzero(np.isin(seed, wanted))
-                    found.append((word, at[word], size[word], digest[word]))
-                columns = map(np.concatenate, zip(*found, strict=True))
+                for text in part["text"]:
+                    columns = likely(text)
+                    held = passes(shared_windows.value, columns[3])
+                    found.append([c[held] for c in columns])
+                word, at, size, digest = map(np.concatenate, zip(*found, strict=True))
                 doc_id = np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found])
-                names = ("word", "at", "size", "digest")
-                yield pd.DataFrame({"doc_id": doc_id, **dict(zip(names, columns, strict=True))})
+                names = {"word": word, "at": at, "size": size, "digest": digest.view(np.int64)}
+                yield pd.DataFrame({"doc_id": doc_id, **names})
 
-    named = documents.where("doc_id is not null").select("doc_id", "text")
-    seeded = materialize(named.select("doc_id", F.explode(seeds("text")).alias("seed")))
-    wanted = (
-        seeded.join(held_by_several(seeded, "seed").select("seed"), "seed")
-        .groupBy("doc_id")
-        .agg(F.collect_set("seed").alias("seeds"))
-    )
-    return named.join(wanted, "doc_id").mapInPandas(windows, WINDOW_SCHEMA)
+    return named.mapInPandas(find, WINDOW_SCHEMA)
 
 
 def find_shared_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     """Find the passages of ``least_words`` words or more that stand in two or more documents.
 
     Every window of so many words that another document has byte for byte is shared, and
-    overlapping shared windows form a passage. Only windows whose seeds occur in several
-    documents are compared, which equal windows always do, so none is missed.
+    overlapping shared windows form a passage. Only windows around chunks that several documents
+    have are compared, and the few that hold no whole chunk, so none is missed.
 
     Returns per passage and document: doc_id, start and length in bytes of UTF-8, n_words,
     first_doc_id (the smallest document with its first window) and copied_bytes (bytes that a
@@ -99,7 +126,8 @@ def find_shared_passages(documents: DataFrame, least_words: int = 50) -> DataFra
     repeated rows of a document don't count as others. An empty table gives no rows.
     """
     windows = materialize(likely_windows(documents, least_words))
-    held = windows.join(held_by_several(windows, "digest"), "digest").drop("digest").distinct()
+    held = windows.join(held_by_several(windows, "digest"), "digest").drop("digest")
+    held = held.repartition("doc_id").distinct()  # repeated rows of a document
     order = Window.partitionBy("doc_id").orderBy("word")
     gap = F.coalesce(F.col("word") - F.lag("word").over(order) >= least_words, F.lit(True))
     end = F.col("at") + F.col("size")

@@ -17,10 +17,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termvault.llm.key_filter import KeyReader, frequent_filter, passes
 from termvault.llm.shingles import LOWER, mix, span_hashes
 from termvault.session import Scratch, materialize
 
@@ -28,11 +28,7 @@ LONGEST = 5  # words of a phrase
 ENDS_OF_PIECES = b".,;:!?\n\x0b\x0c\r"  # no phrase reaches over these
 CLEAN = LOWER.translate(bytes.maketrans(b"\t" + ENDS_OF_PIECES, b" " + b"\n" * len(ENDS_OF_PIECES)))
 BLOCK_BYTES = 1 << 20  # text read at once
-KEYS_AT_ONCE = 1 << 21  # hashes of words and pairs counted at once
 LEAVES_AT_ONCE = 1 << 18  # different leaves counted at once
-FILTER_BITS = 26  # a filter of frequent keys has 2**26 bits, 8 MB, at any size of input
-KEY_PARTS = 256  # tasks at least that add up the counts of keys
-CHARS_PER_PART = 1 << 24
 UNKNOWN = "und"
 SPACES = re.compile("  +")
 
@@ -82,40 +78,14 @@ class Words:
         return cls(starts, ends, joined, single, pair, mix(pair * np.uint64(3) + np.roll(pair, -1)))
 
 
-def count_keys(
-    keys_of: Callable[[Words], list[np.ndarray]], parts: int
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A function that counts keys of texts: rows of a part's number, its keys and their counts.
+def keys_of(select: Callable[[Words], list[np.ndarray]]) -> KeyReader:
+    """A function that reads the chosen hashes of all texts, block by block."""
 
-    Keys are packed by part, each in 32 bits, so that few rows carry many of them.
-    """
-
-    def counted(held: list[np.ndarray]) -> pd.DataFrame:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        part = (keys >> np.uint64(32)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        part, keys, counts = part[order], keys[order].astype("<u4"), counts[order].astype("<u4")
-        starts = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
-        cuts = list(zip(starts, [*starts[1:], len(part)], strict=True))
-        return pd.DataFrame(
-            {
-                "part": part[starts].astype(np.int64),
-                "keys": [keys[a:b].tobytes() for a, b in cuts],
-                "counts": [counts[a:b].tobytes() for a, b in cuts],
-            }
-        )
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[np.ndarray] = []
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
         for lang, block in blocks(texts_of(batches)):
-            held += keys_of(Words.read(lang, block))
-            if sum(map(len, held)) >= KEYS_AT_ONCE:
-                yield counted(held)
-                held = []
-        if held:
-            yield counted(held)
+            yield from select(Words.read(lang, block))
 
-    return count
+    return read
 
 
 def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str]]:
@@ -123,42 +93,6 @@ def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str]]:
         yield from zip(batch["lang"], batch["text"], strict=True)
 
 
-def frequent_filter(
-    texts: DataFrame, keys_of: Callable[[Words], list[np.ndarray]], parts: int, least: int
-) -> Broadcast[np.ndarray]:
-    """Bits set for all keys that occur ``least`` times; some others share them.
-
-    It sorts out most rare words, pairs and triples early and never a frequent one.
-    """
-
-    def frequent(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(rows["keys"]), "<u4")
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
-        counts = np.frombuffer(b"".join(rows["counts"]), "<u4")[order].astype(np.int64)
-        found = keys[starts][np.add.reduceat(counts, starts) >= least] if len(keys) else keys
-        return pd.DataFrame({"slot": np.unique(found >> (32 - FILTER_BITS)).astype(np.int64) + 1})
-
-    counted = texts.mapInPandas(count_keys(keys_of, parts), "part bigint, keys binary, counts binary")
-    rows = (
-        counted.groupBy("part")
-        .applyInPandas(frequent, "slot bigint")
-        .groupBy(F.bitmap_bucket_number("slot").alias("number"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-        .collect()
-    )
-    bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for number, own in rows:
-        bits[number - 1] = np.frombuffer(own, np.uint8)
-    return texts.sparkSession.sparkContext.broadcast(bits.reshape(-1))
-
-
-def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys.astype("<u4") >> np.uint32(32 - FILTER_BITS)
-    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def likely_triples(words: Words, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which words begin a frequent pair, and which a triple that consists of such pairs."""
     onward = words.joined & passes(bits, words.pair)
@@ -203,11 +137,9 @@ def count_phrases(
     over all groups, and the counts of its parts are added up.
     """
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text > ''")
-    size = texts.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
-    parts = max(KEY_PARTS, size // CHARS_PER_PART)
-    bits = frequent_filter(texts, lambda w: [w.single, w.pair[w.joined]], parts, least)
+    bits = frequent_filter(texts, keys_of(lambda w: [w.single, w.pair[w.joined]]), least)
     triple_bits = frequent_filter(
-        texts, lambda w: [w.triple[likely_triples(w, bits.value)[1]]], parts, least
+        texts, keys_of(lambda w: [w.triple[likely_triples(w, bits.value)[1]]]), least
     )
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
