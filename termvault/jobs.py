@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termvault.operators import answers
 from termvault.operators import assemble as asm
 from termvault.operators import constraints as con
 from termvault.operators import histories
@@ -33,6 +34,7 @@ from termvault.sources.jdbc import relational_merge
 from termvault.sources.staging import Staging
 from termvault.sources.store import ServingStore
 from termvault.sources.tables import Landing, StoreTables, read_table
+from termvault.sources.workbooks import decode_workbooks
 from termvault.spec import CORE, target
 from termvault.streaming.lookups import lookup_outcome_monitor as count_lookup_outcomes
 
@@ -81,7 +83,14 @@ def _store(spark, folder):
     return StoreTables.read(spark, folder)
 
 
-# Discovery and routing of landed workbooks.
+# Decoding, discovery and routing of landed workbooks.
+
+def workbook_text_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the landed workbooks to rows of text, and record which can't be read."""
+    decoded = decode_workbooks(read_table(spark, folder, "workbook_files"))
+    decoded.unreadable.write.parquet(f"{scratch_folder(spark, 'workbooks')}/unreadable")
+    return decoded.grid
+
 
 def release_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     return land.release_file_scan(_landing(spark, folder).release_files)
@@ -398,6 +407,26 @@ def lookup_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return tq.lookup_validity_audit(read_table(spark, folder, "code_lookups"), _store(spark, folder).termo)
 
 
+def lookup_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge each lookup by the release that was in force on its day."""
+    return answers.lookup_as_published(read_table(spark, folder, "code_lookups"), _store(spark, folder).termo)
+
+
+def lookup_answer_changes(spark: SparkSession, folder: str, versao: str = NEW_RELEASE) -> DataFrame:
+    """Past lookups that loading a release would answer differently; nothing is loaded."""
+    terms = _store(spark, folder).termo
+    staged = release.loadable_rows(_landing(spark, folder), terms, versao)
+    return answers.lookup_answer_changes(read_table(spark, folder, "code_lookups"), terms, staged.termo, versao)
+
+
+def code_validity_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """When each stored code was valid by every stored release and every landed one that can be loaded."""
+    terms = _store(spark, folder).termo
+    labels = release.loadable_releases(spark, _landing(spark, folder), terms)
+    landed = _staged(spark, folder, labels).termo if labels else terms.limit(0)
+    return histories.code_validity_timeline(terms, landed)
+
+
 def term_documents(spark: SparkSession, folder: str) -> DataFrame:
     return histories.term_documents(_store(spark, folder))
 

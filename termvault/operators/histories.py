@@ -157,3 +157,42 @@ def discontinued_code_successors(terms: DataFrame) -> DataFrame:
                 F.coalesce(-F.col("best.unlike"), F.lit(0.0)).alias("similarity"),
             )
         )
+
+
+def code_validity_timeline(terms: DataFrame, landed: DataFrame) -> DataFrame:
+    """The days each stored code was valid by every edition of a release that holds it.
+
+    ``terms`` are the stored editions, ``landed`` the core rows of landed releases; one that is
+    stored already was republished. Columns ``tabela, codigo, versao, edition`` (``stored`` or
+    ``landed``), ``valid_from`` and ``valid_until`` (null if open-ended; both null if no day
+    counts), and ``moved``: on a republished code, whether either day differs from the stored
+    edition, else null. Landed codes that were never stored are left out. Everything is found in
+    one shuffle by code, whose groups hold at most two rows per release.
+    """
+    counts = F.col("inicio_vigencia").isNotNull() & (
+        F.col("fim_vigencia").isNull() | (F.col("inicio_vigencia") <= F.col("fim_vigencia"))
+    )
+    days = [
+        F.when(counts, F.col("inicio_vigencia")).alias("valid_from"),
+        F.when(counts, F.col("fim_vigencia")).alias("valid_until"),
+    ]
+    stored, republished = (
+        rows.select("tabela", "codigo", "versao", F.lit(edition).alias("edition"), *days)
+        for edition, rows in (("stored", terms), ("landed", landed))
+    )
+    is_stored = F.col("edition") == "stored"
+    stored_days = F.when(is_stored, F.struct("valid_from", "valid_until"))
+    code = Window.partitionBy("tabela", "codigo")
+    return (
+        stored.unionByName(republished)
+        .withColumn("ever_stored", F.max(is_stored).over(code))
+        .where("ever_stored")
+        .withColumn("before", F.max(stored_days).over(Window.partitionBy("tabela", "codigo", "versao")))
+        .select(
+            "tabela", "codigo", "versao", "edition", "valid_from", "valid_until",
+            F.when(
+                ~is_stored & F.col("before").isNotNull(),
+                ~F.col("before").eqNullSafe(F.struct("valid_from", "valid_until")),
+            ).alias("moved"),
+        )
+    )

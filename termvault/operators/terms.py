@@ -255,6 +255,23 @@ def term_version_history(terms: DataFrame) -> DataFrame:
     ).select("tabela", "codigo", "first_versao", "last_versao", "row_hash", "termo", "releases")
 
 
+def newest_rows(terms: DataFrame, requested: DataFrame) -> DataFrame:
+    """Per requested table and code: the latest release that holds it, and its row there."""
+    return (
+        terms.join(requested, ["tabela", "codigo"], "left_semi")
+        .groupBy("tabela", "codigo")
+        .agg(
+            F.max("versao").alias("found_versao"),
+            F.max_by(F.struct("termo", "inicio_vigencia", "fim_vigencia"), "versao").alias("row"),
+        )
+    )
+
+
+def lookup_day() -> F.Column:
+    """The day a lookup asks about: the one it names, else the day of the request."""
+    return F.coalesce(F.col("as_of_date"), F.to_date(F.col("requested_at")))
+
+
 def lookup_validity_audit(lookups: DataFrame, terms: DataFrame) -> DataFrame:
     """Per lookup: the latest release holding the code, and whether it was valid that day.
 
@@ -263,17 +280,8 @@ def lookup_validity_audit(lookups: DataFrame, terms: DataFrame) -> DataFrame:
     size in bytes, broadcast or joined by a shuffle.
     """
     requested = lookups.select("tabela", "codigo").distinct()
-    latest = (
-        terms.join(requested, ["tabela", "codigo"], "left_semi")
-        .groupBy("tabela", "codigo")
-        .agg(
-            F.max("versao").alias("found_versao"),
-            F.max_by(F.struct("termo", "inicio_vigencia", "fim_vigencia"), "versao").alias("row"),
-        )
-    )
-    day = F.coalesce(F.col("as_of_date"), F.to_date(F.col("requested_at")))
-    joined = lookups.select("lookup_id", "tabela", "codigo", day.alias("day")).join(
-        materialize(latest), ["tabela", "codigo"], "left"
+    joined = lookups.select("lookup_id", "tabela", "codigo", lookup_day().alias("day")).join(
+        materialize(newest_rows(terms, requested)), ["tabela", "codigo"], "left"
     )
     valid = F.when(
         F.col("found_versao").isNotNull(),

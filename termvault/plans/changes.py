@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termvault.session import delete_folder, path_exists, subfolders
 from termvault.sources.store import ServingStore
-from termvault.spec import TARGETS, TargetSpec
+from termvault.spec import KEY, TARGETS, TargetSpec
 
 RECORD_SCHEMA = "target string, versao string, tabela string, has_rows boolean"
 
@@ -42,6 +42,8 @@ class StoreChange:
         record.write.parquet(f"{self.folder}/record")
         self.recorded = True
         _replace(self.spark, self.store, self.folder)
+        # The record goes first: without it, rows that are only partly deleted are never applied.
+        delete_folder(self.spark, f"{self.folder}/record")
         delete_folder(self.spark, self.folder)
 
     def __enter__(self) -> StoreChange:
@@ -81,3 +83,18 @@ def finish_changes(spark: SparkSession, store: ServingStore) -> int:
             spark.range(1).write.mode("overwrite").parquet(f"{folder}/done")
             finished += 1
     return finished
+
+
+def recover_stopped_write(spark: SparkSession, store: ServingStore) -> DataFrame:
+    """Make the store whole after a load or a deletion was stopped; return its keys and hashes.
+
+    Needs only the store: what the stopped write left beside it holds all rows of the partitions
+    it was replacing. A write stopped before it began to replace them has changed nothing, and
+    nothing is recovered. Stopped itself, recovery can be run again, and a whole store stays as
+    it is. Returns ``target, versao, tabela, codigo, row_hash`` of every stored row.
+    """
+    finish_changes(spark, store)
+    parts = [
+        store.read(spec).select(F.lit(spec.name).alias("target"), *KEY, "row_hash") for spec in TARGETS
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -76,6 +76,25 @@ def check_labels_routed(layout: SheetLayout, versoes: Sequence[str]) -> None:
         raise ExtractionError(f"no routed sheet for release(s) {missing}")
 
 
+def readable_layout(landing: Landing, versoes: Sequence[str]) -> SheetLayout:
+    """The sheets of releases that can all be extracted; raises if one can't."""
+    layout = SheetLayout(landing, versoes)
+    raise_if_any(extraction_errors(layout), ExtractionError, "extraction errors")
+    check_labels_routed(layout, versoes)
+    return layout
+
+
+def loadable_rows(landing: Landing, stored_terms: DataFrame, versao: str) -> StagedRelease:
+    """What ``run_release`` would load of a release, without writing to staging or the store.
+
+    Raises the same errors for a release that it would refuse.
+    """
+    layout = readable_layout(landing, [versao])
+    staged = staged_release(layout, materialize(wide_rows(layout)))
+    raise_if_any(validate_staged(staged, stored_terms, [versao]), ValidationError, "constraint violations")
+    return staged
+
+
 def _staged_counts(staged: StagedRelease) -> list:
     parts = [
         staged.get(spec.name)
@@ -106,10 +125,7 @@ def stage_releases(
     longer routes keep their rows.
     """
     versoes = list(dict.fromkeys(versoes))
-    layout = SheetLayout(landing, versoes)
-    raise_if_any(extraction_errors(layout), ExtractionError, "extraction errors")
-    check_labels_routed(layout, versoes)
-
+    layout = readable_layout(landing, versoes)
     with Scratch(spark, "extract") as scratch:
         wide = scratch.table(wide_rows(layout))
         report = _validate_and_stage(spark, layout, wide, staging, versoes, stored_terms)

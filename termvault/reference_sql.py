@@ -697,3 +697,67 @@ FROM kept k JOIN ({_position_pivot(CORE)}) p ON k.sheet_id = p.sheet_id
 JOIN routed r ON k.sheet_id = r.sheet_id
 LEFT JOIN extras e ON k.sheet_id = e.sheet_id
 """
+
+LOOKUP_AS_PUBLISHED_SQL = """
+WITH releases AS (SELECT DISTINCT versao FROM stored_terms),
+asked AS (SELECT lookup_id, tabela, codigo, coalesce(as_of_date, CAST(requested_at AS DATE)) AS day FROM code_lookups),
+dated AS (
+  SELECT a.lookup_id, any_value(a.tabela) AS tabela, any_value(a.codigo) AS codigo, any_value(a.day) AS day,
+         coalesce(max(r.versao) FILTER (r.versao <= strftime(a.day, '%Y%m')), min(r.versao)) AS in_force
+  FROM asked a CROSS JOIN releases r GROUP BY a.lookup_id
+),
+first AS (SELECT tabela, codigo, min(versao) AS versao FROM stored_terms GROUP BY tabela, codigo)
+SELECT d.lookup_id, d.day, d.in_force,
+       CASE WHEN f.versao IS NULL THEN 'unknown'
+            WHEN t.codigo IS NULL AND f.versao < d.in_force THEN 'withdrawn'
+            WHEN t.codigo IS NULL THEN 'unpublished'
+            WHEN t.inicio_vigencia <= d.day AND coalesce(t.fim_vigencia >= d.day, true) THEN 'valid'
+            ELSE 'not_valid' END AS outcome,
+       t.termo
+FROM dated d LEFT JOIN first f USING (tabela, codigo)
+LEFT JOIN stored_terms t ON t.tabela = d.tabela AND t.codigo = d.codigo AND t.versao = d.in_force
+"""
+
+LOOKUP_ANSWER_CHANGES_SQL = f"""WITH {_SHEET_CTES}, staged AS ({_assembled(CORE, NEW_RELEASE)}),
+loaded AS (
+  SELECT versao, tabela, codigo, termo, inicio_vigencia, fim_vigencia FROM stored_terms t
+  WHERE NOT EXISTS (SELECT 1 FROM staged s WHERE s.versao = t.versao AND s.tabela = t.tabela
+                    AND s.codigo = t.codigo AND s.row_hash <> t.row_hash)
+  UNION ALL
+  SELECT versao, tabela, codigo, termo, inicio_vigencia, fim_vigencia FROM staged s
+  WHERE NOT EXISTS (SELECT 1 FROM stored_terms t WHERE s.versao = t.versao AND s.tabela = t.tabela
+                    AND s.codigo = t.codigo AND s.row_hash = t.row_hash)
+),
+asked AS (SELECT lookup_id, coalesce(as_of_date, CAST(requested_at AS DATE)) AS day, tabela, codigo FROM code_lookups),
+old AS (SELECT tabela, codigo, max_by(t, versao) AS r FROM stored_terms t GROUP BY tabela, codigo),
+new AS (SELECT tabela, codigo, max_by(t, versao) AS r FROM loaded t GROUP BY tabela, codigo),
+answered AS (
+  SELECT a.*, o.r.versao AS versao_before,
+         CASE WHEN o.codigo IS NOT NULL THEN coalesce(o.r.inicio_vigencia <= a.day, false)
+              AND coalesce(o.r.fim_vigencia >= a.day, true) END AS valid_before, o.r.termo AS termo_before,
+         n.r.versao AS versao_after,
+         CASE WHEN n.codigo IS NOT NULL THEN coalesce(n.r.inicio_vigencia <= a.day, false)
+              AND coalesce(n.r.fim_vigencia >= a.day, true) END AS valid_after, n.r.termo AS termo_after
+  FROM asked a LEFT JOIN old o USING (tabela, codigo) LEFT JOIN new n USING (tabela, codigo)
+)
+SELECT * FROM answered WHERE valid_before IS DISTINCT FROM valid_after
+   OR trim(termo_before, {_WS}) IS DISTINCT FROM trim(termo_after, {_WS})
+"""
+
+CODE_VALIDITY_TIMELINE_SQL = f"""WITH {_SHEET_CTES},
+editions AS (
+  SELECT tabela, codigo, versao, 'stored' AS edition, inicio_vigencia, fim_vigencia FROM stored_terms
+  {" ".join(f"UNION ALL SELECT tabela, codigo, versao, 'landed', inicio_vigencia, fim_vigencia FROM ({_assembled(CORE, v)})" for v in BACKFILL_RELEASES)}
+),
+dated AS (
+  SELECT tabela, codigo, versao, edition,
+         CASE WHEN inicio_vigencia <= coalesce(fim_vigencia, inicio_vigencia) THEN inicio_vigencia END AS valid_from,
+         CASE WHEN inicio_vigencia <= fim_vigencia THEN fim_vigencia END AS valid_until
+  FROM editions
+)
+SELECT d.*, CASE WHEN d.edition = 'landed' AND s.codigo IS NOT NULL
+                 THEN d.valid_from IS DISTINCT FROM s.valid_from OR d.valid_until IS DISTINCT FROM s.valid_until
+            END AS moved
+FROM dated d LEFT JOIN (SELECT * FROM dated WHERE edition = 'stored') s USING (tabela, codigo, versao)
+WHERE (d.tabela, d.codigo) IN (SELECT (tabela, codigo) FROM stored_terms)
+"""

@@ -6,6 +6,7 @@ from termvault.operators import normalize as nrm
 from termvault.operators.constraints import ValidationError
 from termvault.operators.sheets import SheetLayout
 from termvault.plans import maintenance, release
+from termvault.plans.changes import recover_stopped_write
 from termvault.sources.datasets import PartitionedDataset
 from termvault.sources.staging import Staging
 from termvault.sources.store import ServingStore
@@ -93,3 +94,19 @@ def test_stopped_deletion_leaves_no_orphans(spark, workdir, monkeypatch, step):
             maintenance.cascade_delete(spark, store, requests)
     maintenance.cascade_delete(spark, store, requests)
     assert rows_of(store.read(CORE), "codigo") == rows_of(store.read(OPME), "codigo") == [("2",)]
+
+
+@pytest.mark.parametrize("step", [1, 2])
+def test_recovery_needs_only_the_store_and_can_stop_itself(spark, workdir, monkeypatch, step):
+    store = _store(spark, workdir, [("1", "a"), ("2", "b")], ["1", "2"])
+    requests = spark.createDataFrame([(V, "19", "1")], "versao string, tabela string, codigo string")
+    for stop in (lambda: maintenance.cascade_delete(spark, store, requests), lambda: recover_stopped_write(spark, store)):
+        with monkeypatch.context() as m:
+            _stop_at(m, step)
+            with pytest.raises(RuntimeError):
+                stop()
+    whole = [("opme", V, "19", "2", "x"), ("termo", V, "19", "2", "b")]
+    assert rows_of(recover_stopped_write(spark, store)) == whole
+    with monkeypatch.context() as m:
+        _stop_at(m, 1)  # a whole store is not written again
+        assert rows_of(recover_stopped_write(spark, store)) == whole
