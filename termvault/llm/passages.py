@@ -159,11 +159,14 @@ def remove_copied_passages(documents: DataFrame, least_words: int = 50) -> DataF
     changed texts. Documents without copied passages keep their text as it is; one that holds
     nothing else keeps its row with an empty text. Repeated rows are changed alike.
     """
+    spans = "_copies"
+    while spans in map(str.lower, documents.columns):
+        spans += "_"
     copies = (
         find_shared_passages(documents, least_words)
         .where("copied_bytes > 0")
         .groupBy("doc_id")
-        .agg(F.array_sort(F.flatten(F.collect_list("copies"))).alias("_copies"))
+        .agg(F.array_sort(F.flatten(F.collect_list("copies"))).alias(spans))
     )
 
     @F.pandas_udf("string")
@@ -175,14 +178,14 @@ def remove_copied_passages(documents: DataFrame, least_words: int = 50) -> DataF
             ]
         )
 
-    joined = documents.join(copies, "doc_id", "left")
-    text = F.when(F.col("_copies").isNull(), F.col("text")).otherwise(without("text", "_copies"))
-    new = {"text": text}
+    # Called nondeterministic so that a filter on the new text doesn't cut it a second time.
+    text = without.asNondeterministic()("text", spans)
+    untouched = F.col(spans).isNull()
+    new = documents.join(copies, "doc_id", "left").withColumn("text", F.when(untouched, F.col("text")).otherwise(text))
     if "n_chars" in documents.columns:
-        new["n_chars"] = F.when(F.col("_copies").isNull(), F.col("n_chars")).otherwise(
-            F.length(text).cast("long")
-        )
-    return joined.select(*(new.get(c, F.col(c)).alias(c) for c in documents.columns))
+        counted = F.length("text").cast("long")
+        new = new.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(counted))
+    return new.select(documents.columns)
 
 
 def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
