@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from termvault.llm import phrases
@@ -71,6 +72,14 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     assert set(pieces) == {b"one two three", b" four five", b"x", b""}
 
 
+def test_equal_leaves_of_several_tasks_are_added_up():
+    counts = {"en": Counter({b"new york": 2, b"new  york": 1, b"": 9}), "de": Counter({b"": 4})}
+    rows = phrases.packed_leaves(counts, 1)
+    assert len(rows) == 2
+    added = phrases.added_leaves(pd.concat([rows, rows]))
+    assert sorted(added.itertuples(index=False, name=None)) == [("de", "", 8), ("en", "", 18), ("en", "new york", 6)]
+
+
 def test_no_texts_give_no_phrases(spark):
     assert mine_collocations(table(spark, [])).count() == 0
     assert mine_collocations(table(spark, [(None, None), ("", "en")])).count() == 0
