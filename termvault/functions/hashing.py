@@ -35,5 +35,9 @@ def canonical_text(cols: Sequence[Column | str]) -> Column:
 
 
 def content_hash(cols: Sequence[Column | str]) -> Column:
-    """SHA-256 of the canonical text as 64 lower-case hexadecimal characters."""
-    return F.sha2(canonical_text(cols), 256)
+    """SHA-256 of the canonical text as 64 lower-case hexadecimal characters.
+
+    The text is never null, but Spark takes every digest for one that may be. With a default, it
+    knows that this one isn't, and needn't compute it to look for nulls.
+    """
+    return F.coalesce(F.sha2(canonical_text(cols), 256), F.lit(""))

@@ -57,7 +57,7 @@ class StagedRelease:
 
 def wide_rows(layout: SheetLayout) -> DataFrame:
     """Kept rows with every target's text columns, copies removed (one shuffle)."""
-    rows = layout.kept_values()
+    rows = layout.kept_rows()
     return dedupe_grid_rows(
         rows.select(
             "versao",
@@ -77,7 +77,7 @@ def staged_release(layout: SheetLayout, wide: DataFrame | None = None) -> Staged
 
 
 def assemble_target(layout: SheetLayout, spec: TargetSpec) -> DataFrame:
-    rows = layout.kept_values()
+    rows = layout.kept_rows()
     narrow = dedupe_grid_rows(
         rows.select("versao", "tabela", "sheet_id", "row_idx", f"{spec.name}_ok", *_prefixed(spec))
     )

@@ -8,6 +8,8 @@ load runs them over the staged rows of its releases and raises before writing an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +45,9 @@ def check_not_null(staged) -> DataFrame:
             F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.not_null]),
             lambda x: x.isNotNull(),
         )
+        lacking = reduce(or_, [F.col(c).isNull() for c in spec.not_null])
         parts.append(
-            df.select(
+            df.where(lacking).select(
                 F.lit(spec.name).alias("target"),
                 "tabela",
                 "codigo",
@@ -87,26 +90,48 @@ def check_foreign_key(staged, stored_terms: DataFrame, versoes: Sequence[str]) -
     return _union(parts)
 
 
+def check_keys(staged, stored_terms: DataFrame, versoes: Sequence[str]) -> DataFrame:
+    """The rows of ``check_primary_key`` and ``check_foreign_key``, with their ``violation``.
+
+    The keys of all targets and of the stored core are grouped together, in one shuffle.
+    """
+    stored = stored_terms.where(F.col("versao").isin(*versoes))
+    origins = [(spec.name, staged.get(spec.name)) for spec in TARGETS] + [("stored", stored)]
+    keys = _union([rows.select(*KEY, F.lit(name).alias("origin")) for name, rows in origins])
+    held = keys.groupBy(*KEY).agg(
+        *[F.count_if(F.col("origin") == name).alias(name) for name, _ in origins]
+    )
+    # As in a join, a key with a null refers to no row.
+    whole = reduce(and_, [F.col(c).isNotNull() for c in KEY])
+    has_core = whole & (F.col(CORE.name) + F.col("stored") > 0)
+    broken = [(s.name, "primary_key", F.col(s.name) > 1, F.lit(1).cast("long")) for s in TARGETS]
+    broken += [
+        (s.name, "foreign_key", (F.col(s.name) > 0) & ~has_core, F.col(s.name)) for s in EXTENSIONS
+    ]
+    found = F.array(
+        *[
+            F.when(
+                is_broken,
+                F.struct(F.lit(name).alias("target"), F.lit(violation).alias("violation"), rows.alias("rows")),
+            )
+            for name, violation, is_broken, rows in broken
+        ]
+    )
+    return (
+        held.where(reduce(or_, [is_broken for _, _, is_broken, _ in broken]))
+        .select("tabela", "codigo", F.inline(F.filter(found, lambda x: x.isNotNull())))
+        .select("target", "tabela", "codigo", "violation", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
+        .drop("col")
+    )
+
+
 def validate_staged(staged, stored_terms: DataFrame, versoes: Sequence[str]) -> DataFrame:
     """Every violation: ``target, tabela, codigo, violation, column``."""
     nn = check_not_null(staged).select(
         "target", "tabela", "codigo", F.lit("not_null").alias("violation"), "column"
     )
-    pk = check_primary_key(staged).select(
-        "target",
-        "tabela",
-        "codigo",
-        F.lit("primary_key").alias("violation"),
-        F.lit(None).cast("string").alias("column"),
-    )
-    fk = check_foreign_key(staged, stored_terms, versoes).select(
-        "target",
-        "tabela",
-        "codigo",
-        F.lit("foreign_key").alias("violation"),
-        F.lit(None).cast("string").alias("column"),
-    )
-    return nn.unionByName(pk).unionByName(fk)
+    keys = check_keys(staged, stored_terms, versoes).withColumn("column", F.lit(None).cast("string"))
+    return nn.unionByName(keys)
 
 
 def store_integrity_audit(tables, other_terms: DataFrame | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ def _raw_columns(spec: TargetSpec) -> list:
 
 def raw_rows(layout: SheetLayout, spec: TargetSpec) -> DataFrame:
     """Kept rows of sheets that pass ``spec``'s checks, values still text, copies removed."""
-    rows = layout.kept_values().where(F.col(f"{spec.name}_ok"))
+    rows = layout.kept_rows().where(F.col(f"{spec.name}_ok"))
     return dedupe_grid_rows(
         rows.select("versao", "tabela", "sheet_id", "row_idx", *_raw_columns(spec))
     )
@@ -111,7 +111,7 @@ def unparsed_date_cells(layout: SheetLayout) -> DataFrame:
 def extra_attributes(layout: SheetLayout) -> DataFrame:
     """Unmapped core labels of each row as a ``label -> value`` map, nulls left out."""
     rows = dedupe_grid_rows(
-        layout.kept_values()
+        layout.kept_rows()
         .where(F.col(f"{CORE.name}_ok"))
         .select(
             "versao",
@@ -119,15 +119,13 @@ def extra_attributes(layout: SheetLayout) -> DataFrame:
             "sheet_id",
             "row_idx",
             position_value(CORE, "codigo").alias("codigo"),
-            "values",
+            F.transform("extras", lambda e: F.get(F.col("cells"), e["position"])).alias("values"),
             "extras",
         )
     )
     pairs = F.transform(
         "extras",
-        lambda e: F.struct(
-            e["label"].alias("key"), F.get(F.col("values"), e["position"]).alias("value")
-        ),
+        lambda e, i: F.struct(e["label"].alias("key"), F.get(F.col("values"), i).alias("value")),
     )
     atributos = F.map_from_entries(F.filter(pairs, lambda p: p["value"].isNotNull()))
     return rows.select(

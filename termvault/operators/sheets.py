@@ -286,30 +286,34 @@ class SheetLayout:
         )
         return lay.select("sheet_id", F.inline(rows))
 
-    def values(self) -> DataFrame:
-        """Grid rows below their sheet's header, with layout columns and ``values``.
+    def rows(self) -> DataFrame:
+        """Grid rows below their sheet's header, with layout columns and ``cells``.
 
-        ``values`` holds the first ``len(labels)`` cells (missing cells null). Copies of a
-        grid row are still present; callers project first and then ``dedupe_grid_rows``.
+        Copies of a grid row are still present; callers project first and then
+        ``dedupe_grid_rows``.
         """
         lay = self.layout.where(F.col("header_row_idx").isNotNull())
         lay = bounded_broadcast(lay) if self._routed_is_small else lay
-        return (
-            self.grid.join(lay, "sheet_id")
-            .where(F.col("row_idx") > F.col("header_row_idx"))
-            .withColumn("values", F.transform("labels", lambda _, i: F.get(F.col("cells"), i)))
-            .drop("cells")
-        )
+        return self.grid.join(lay, "sheet_id").where(F.col("row_idx") > F.col("header_row_idx"))
+
+    def values(self) -> DataFrame:
+        """``rows`` with ``values`` for ``cells``: the first ``len(labels)``, missing ones null."""
+        values = F.transform("labels", lambda _, i: F.get(F.col("cells"), i))
+        return self.rows().withColumn("values", values).drop("cells")
+
+    def kept_rows(self) -> DataFrame:
+        """``rows`` whose code cell (the first) is not blank.
 
-    def kept_values(self) -> DataFrame:
-        """``values`` rows whose code cell (the first value) is not blank."""
-        first = F.get(F.col("values"), 0)
-        return self.values().where(first.isNotNull() & (strip_ws(first) != F.lit("")))
+        Labels have the positions of their cells, so columns are read from ``cells`` directly,
+        which is much faster than building ``values`` for every row.
+        """
+        first = F.get(F.col("cells"), 0)
+        return self.rows().where(first.isNotNull() & (strip_ws(first) != F.lit("")))
 
 
 def position_value(spec: TargetSpec, col: str) -> Column:
     """The value under the label mapped to ``col`` for ``spec``; null when there is none."""
-    return F.get(F.col("values"), F.col(f"{spec.name}_{col}"))
+    return F.get(F.col("cells"), F.col(f"{spec.name}_{col}"))
 
 
 def header_locate(layout: SheetLayout) -> DataFrame:
@@ -326,8 +330,8 @@ def header_apply(layout: SheetLayout) -> DataFrame:
 
 def drop_blank_keys(layout: SheetLayout) -> DataFrame:
     return dedupe_grid_rows(
-        layout.kept_values().select(
-            "sheet_id", "row_idx", F.get(F.col("values"), 0).alias("codigo")
+        layout.kept_rows().select(
+            "sheet_id", "row_idx", F.get(F.col("cells"), 0).alias("codigo")
         )
     )
 

@@ -153,3 +153,31 @@ def test_each_constraint_alone(spark, terms, lenient):
     assert check(_staged(spark, [("1", None)])) == [("termo", "1", "not_null")]
     assert check(_staged(spark, [("1", "A"), ("1", "A")])) == [("termo", "1", "primary_key")]
     assert check(_staged(spark, [("1", "A")], ["1", "2"])) == [("opme", "2", "foreign_key")]
+
+
+def test_repeated_extension_rows_and_keys_with_nulls(spark):
+    staged = _staged(spark, [("1", "A"), (None, "B")], ["1", "1", "2", "2", "3", None])
+    stored = spark.createDataFrame([("202501", "19", "3", "C", None, None, None, None, "h")], CORE.schema)
+    found = con.validate_staged(staged, stored, ["202501"])
+    assert sorted((r["target"], r["codigo"] or "", r["violation"]) for r in found.collect()) == [
+        ("opme", "", "foreign_key"),
+        ("opme", "", "not_null"),
+        ("opme", "1", "primary_key"),
+        ("opme", "2", "foreign_key"),
+        ("opme", "2", "foreign_key"),
+        ("opme", "2", "primary_key"),
+        ("termo", "", "not_null"),
+    ]
+
+
+def test_validation_shuffles_keys_once_and_computes_no_hashes(spark):
+    core = spark.range(9).selectExpr(
+        "'202501' versao", "'19' tabela", "string(id) codigo", "string(id) termo", "'x' descricao"
+    ).withColumn("row_hash", content_hash(["termo", "descricao"]))
+    staged = StagedRelease(core, *(spark.createDataFrame([], s.schema) for s in (MEDICAMENTO, OPME)))
+    stored = spark.range(9).selectExpr("'202501' versao", "'19' tabela", "string(id) codigo")
+    found = con.validate_staged(staged, stored, ["202501"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "sha2" not in plan
+    assert found.count() == 0
